@@ -251,7 +251,7 @@ def evaluate(
     ``rmse`` (NULL when the target has a NULL or there are no rows)."""
     keys = list(fitted.keys)
     ids = models.columns
-    m = materialize(models.join(fitted.means, keys)).alias("m")
+    m = models.join(F.broadcast(fitted.means), keys).alias("m")
     eff = fitted.effects
 
     lin = (
