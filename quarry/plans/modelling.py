@@ -26,9 +26,12 @@ def _study(spark: SparkSession, root: str) -> SalesStudy:
     return SalesStudy(clean_table(spark, root), split=split_table(spark, root))
 
 
-def _train_fit(split: DataFrame, lam: float = FIT_LAMBDA):
+def train_fit(split: DataFrame, grid: DataFrame | None = None):
+    """Five-factor fit on the training rows of ``split`` for each penalty of
+    ``grid`` (default: lambda 1)."""
     stats = factor_stats(split.filter(~F.col(IS_TEST)), R.TARGET, R.FACTORS)
-    grid = split.sparkSession.createDataFrame([(float(lam),)], "lambda double")
+    if grid is None:
+        grid = split.sparkSession.createDataFrame([(FIT_LAMBDA,)], "lambda double")
     return fit(stats, grid)
 
 
@@ -76,7 +79,7 @@ def genre_residual_effects(spark: SparkSession, root: str) -> DataFrame:
 
 def effects_fit_tables(spark: SparkSession, root: str) -> DataFrame:
     """Five-factor model fitted on the training rows at lambda 1."""
-    eff = _train_fit(split_table(spark, root)).effects
+    eff = train_fit(split_table(spark, root)).effects
     return rounded(eff.select(*EFFECT_COLUMNS))
 
 
@@ -90,7 +93,7 @@ def effects_by_lambda(spark: SparkSession, root: str) -> DataFrame:
 def effects_predict_rows(spark: SparkSession, root: str) -> DataFrame:
     """Test-row predictions of the training-row fit."""
     split = split_table(spark, root)
-    eff = _train_fit(split).effects
+    eff = train_fit(split).effects
     pred = predict(split.filter(F.col(IS_TEST)), eff, R.FACTORS)
     return rounded(pred.select(R.KEY, R.TARGET, "pred"))
 
@@ -98,7 +101,7 @@ def effects_predict_rows(spark: SparkSession, root: str) -> DataFrame:
 def effects_score_value(spark: SparkSession, root: str) -> DataFrame:
     """RMSE on the test rows of the training-row fit."""
     split = split_table(spark, root)
-    eff = _train_fit(split).effects
+    eff = train_fit(split).effects
     pred = predict(split.filter(F.col(IS_TEST)), eff, R.FACTORS)
     return rounded(pred.agg(F.count("*").alias("n"), strict_rmse(R.TARGET, "pred").alias("rmse")))
 
