@@ -131,7 +131,11 @@ def tier_counts_by_platform(spark: SparkSession, root: str) -> DataFrame:
 
 def top_na_sellers(spark: SparkSession, root: str) -> DataFrame:
     """The ten best sellers, keeping every release tied with the tenth."""
-    top = top_with_ties(clean_table(spark, root), R.TARGET, 10, name="na_rank")
+    return top_sellers_table(clean_table(spark, root))
+
+
+def top_sellers_table(clean: DataFrame) -> DataFrame:
+    top = top_with_ties(clean, R.TARGET, 10, name="na_rank")
     return top.select(R.KEY, R.NAME, "Platform", "Year_of_Release", R.TARGET, F.col("na_rank").cast("int"))
 
 
@@ -203,7 +207,11 @@ def _train(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_missing_profile(spark: SparkSession, root: str) -> DataFrame:
-    prof = missing_counts(_train(spark, root), R.CLEAN_COLUMNS)
+    return missing_profile_table(_train(spark, root))
+
+
+def missing_profile_table(train: DataFrame) -> DataFrame:
+    prof = missing_counts(train, R.CLEAN_COLUMNS)
     frac = F.try_divide(F.col("n_missing"), F.col("n"))
     return rounded(prof.select(F.col("position").cast("int"), "column_name", "n_missing", frac.alias("fraction")))
 
@@ -217,7 +225,11 @@ def missing_profile_by_platform(spark: SparkSession, root: str) -> DataFrame:
 
 def train_histograms(spark: SparkSession, root: str) -> DataFrame:
     """The three training-set histograms as bin tables."""
-    train = materialize(_train(spark, root).select(R.TARGET, R.TIER))
+    return histogram_table(_train(spark, root))
+
+
+def histogram_table(train: DataFrame) -> DataFrame:
+    train = materialize(train.select(R.TARGET, R.TIER))
     charts = [
         ("na_sales", histogram(train, R.TARGET, bins=10)),
         ("sales_rank", histogram(train, R.TIER, width=1.0)),
@@ -231,7 +243,11 @@ def train_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_correlations(spark: SparkSession, root: str) -> DataFrame:
-    return rounded(correlations(_train(spark, root), R.CLEAN_NUMERIC_COLUMNS))
+    return correlation_table(_train(spark, root))
+
+
+def correlation_table(train: DataFrame, pairwise: bool = False) -> DataFrame:
+    return rounded(correlations(train, R.CLEAN_NUMERIC_COLUMNS, pairwise=pairwise))
 
 
 def train_correlations_pairwise(spark: SparkSession, root: str) -> DataFrame:
