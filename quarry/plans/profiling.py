@@ -19,7 +19,12 @@ from quarry.plans.tables import clean_table, output_dir, rounded, split_table, w
 from quarry.session import materialize
 from quarry.sources import releases as R
 
-SALES_ORDER = [F.col(R.TARGET).desc_nulls_last(), F.col(R.KEY).asc()]
+
+
+def sales_order() -> list:
+    """Descending sales, NULL last, ties by row_id."""
+    return [F.col(R.TARGET).desc_nulls_last(), F.col(R.KEY).asc()]
+
 APPROX_PROBS = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 SPLIT_RANK_ERROR = 0.001
 SUMMARY_RANK_ERROR = 0.01
@@ -76,13 +81,13 @@ def head_six_rows(spark: SparkSession, root: str) -> DataFrame:
 def sales_sorted_positions(spark: SparkSession, root: str) -> DataFrame:
     """Every clean release with its position in descending sales order."""
     rows = clean_table(spark, root).select(R.KEY, R.NAME, "Platform", R.TARGET)
-    return positions(rows, SALES_ORDER).select("position", R.KEY, R.NAME, "Platform", R.TARGET)
+    return positions(rows, sales_order()).select("position", R.KEY, R.NAME, "Platform", R.TARGET)
 
 
 def slice_rows_range(spark: SparkSession, root: str) -> DataFrame:
     """Positions 11 to 20 of the descending sales order."""
     rows = clean_table(spark, root).select(R.KEY, R.NAME, "Platform", R.TARGET)
-    page = first_rows(rows, SALES_ORDER, 10, skip=10)
+    page = first_rows(rows, sales_order(), 10, skip=10)
     return page.select(F.col("position").cast("long"), R.KEY, R.NAME, "Platform", R.TARGET)
 
 
