@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators.split import IS_TEST, STRATUM, stratified_split
 from quarry.plans.profiling import correlation_table, histogram_table, missing_profile_table, tier_report, top_sellers_table
 from quarry.plans.study import SalesStudy, best_model
-from quarry.plans.tables import clean_table, output_dir, rounded
+from quarry.plans.tables import clean_table, output_dir
 from quarry.session import materialize
 from quarry.sources import releases as R
 
@@ -76,7 +76,7 @@ class StudyRun:
         if stage == "train_correlations":
             return correlation_table(train)
         protocol = stage.removeprefix("leaderboard_")
-        return rounded(SalesStudy(clean, split=materialize(rows)).leaderboard(protocol))
+        return SalesStudy(clean, split=materialize(rows)).leaderboard(protocol)
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the unfinished stages; ``stop_after`` ends the run early after

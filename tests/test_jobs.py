@@ -45,4 +45,5 @@ def test_study_resumes_after_stop(spark, sf0001, scratch):
     again = StudyRun(spark, sf0001, scratch).run()
     assert {k: v for k, v in run.finished().items() if k in first} == first
     assert _same(picks, again)
-    assert _same(picks, modelling.best_model_pick(spark, sf0001))
+    six = [F.col(c) for c in ("protocol", "model_no", "method")] + [F.round("rmse", 6)]
+    assert _same(picks.select(*six), modelling.best_model_pick(spark, sf0001).select(*six))
