@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.coerce import tier_label
 from quarry.functions.stats import approx_quantiles
-from quarry.operators.clean import add_tier
+from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE, add_tier
 from quarry.operators.describe import column_summaries, correlations, histogram, missing_counts, six_numbers
 from quarry.operators.order import first_rows, positions, top_with_ties
-from quarry.operators.split import IS_TEST, STRATUM, quantile_breaks, stratum_report
+from quarry.operators.split import IS_TEST, SPLIT_SQL_CTE, STRATUM, quantile_breaks, stratum_report
 from quarry.plans.tables import clean_table, output_dir, rounded, split_table, write_table
 from quarry.session import materialize
 from quarry.sources import releases as R
@@ -257,3 +257,178 @@ def correlation_table(train: DataFrame, pairwise: bool = False) -> DataFrame:
 
 def train_correlations_pairwise(spark: SparkSession, root: str) -> DataFrame:
     return rounded(correlations(_train(spark, root), R.CLEAN_NUMERIC_COLUMNS, pairwise=True))
+
+
+# -- DuckDB text of the same queries, used as test oracles -------------------
+
+_WITH_CLEAN = f"WITH {CLEAN_RELEASES_SQL_CTE}"
+_WITH_SPLIT = f"WITH {CLEAN_RELEASES_SQL_CTE},\n{SPLIT_SQL_CTE}"
+_TRAIN = "(SELECT * EXCLUDE (stratum, is_test) FROM split WHERE NOT is_test)"
+_LABEL_SQL = (
+    "CASE Sales_Rank WHEN 1 THEN 'Below 50,000' WHEN 2 THEN '50,000 - 100,000' "
+    "WHEN 3 THEN '100,000 - 250,000' WHEN 4 THEN '250,000 - 500,000' "
+    "WHEN 5 THEN '500,000 - 1 million' WHEN 6 THEN 'Above 1 million units sold' END"
+)
+_RAW_TIER_SQL = (
+    "CAST(CASE WHEN NA_Sales IS NULL THEN NULL WHEN NA_Sales >= 1 THEN 6 WHEN NA_Sales >= 0.5 THEN 5 "
+    "WHEN NA_Sales >= 0.25 THEN 4 WHEN NA_Sales >= 0.1 THEN 3 WHEN NA_Sales >= 0.05 THEN 2 ELSE 1 END AS INTEGER)"
+)
+
+
+def _six_sql(c: str) -> str:
+    return (
+        f"round(min({c}), 6) AS min, round(quantile_cont({c}, 0.25), 6) AS q1, "
+        f"round(quantile_cont({c}, 0.5), 6) AS median, round(avg({c}), 6) AS mean, "
+        f"round(quantile_cont({c}, 0.75), 6) AS q3, round(max({c}), 6) AS max"
+    )
+
+
+TRAIN_TEST_SPLIT_SQL = f"{_WITH_SPLIT}\nSELECT row_id, stratum, is_test FROM split"
+
+SPLIT_STRATUM_REPORT_SQL = f"""{_WITH_SPLIT},
+sizes AS (
+  SELECT stratum, count(*) AS n, count(*) FILTER (WHERE is_test) AS n_test,
+         avg(NA_Sales) FILTER (WHERE NOT is_test) AS mtr, avg(NA_Sales) FILTER (WHERE is_test) AS mte
+  FROM split GROUP BY stratum)
+SELECT s.stratum,
+       CASE WHEN len(b) = 1 THEN b[1] ELSE b[s.stratum] END AS lower,
+       CASE WHEN len(b) = 1 THEN b[1] ELSE b[s.stratum + 1] END AS upper,
+       n, n_test, n - n_test AS n_train, round(mtr, 6) AS mean_na_sales_train, round(mte, 6) AS mean_na_sales_test
+FROM sizes s, breaks"""
+
+HEAD_SIX_ROWS_SQL = f"""{_WITH_CLEAN}
+SELECT CAST(row_number() OVER (ORDER BY row_id) AS INTEGER) AS position, *, {_RAW_TIER_SQL} AS Sales_Rank
+FROM dedup WHERE User_Score IS NOT NULL ORDER BY row_id LIMIT 6"""
+
+SALES_SORTED_POSITIONS_SQL = f"""{_WITH_CLEAN}
+SELECT row_number() OVER (ORDER BY NA_Sales DESC NULLS LAST, row_id) AS position, row_id, Name, Platform, NA_Sales
+FROM clean"""
+
+SLICE_ROWS_RANGE_SQL = f"""{_WITH_CLEAN}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY NA_Sales DESC NULLS LAST, row_id) AS position, row_id, Name, Platform, NA_Sales
+  FROM clean) WHERE position BETWEEN 11 AND 20"""
+
+PLATFORM_RELEASE_COUNTS_SQL = f"""{_WITH_CLEAN}
+SELECT CAST(row_number() OVER (ORDER BY Platform ASC NULLS LAST) AS INTEGER) AS position, Platform, count(*) AS n
+FROM clean GROUP BY Platform"""
+
+PUBLISHER_RELEASE_COUNTS_SQL = f"""{_WITH_CLEAN}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, Publisher ASC NULLS LAST) AS INTEGER) AS position,
+       Publisher, count(*) AS n,
+       round(CASE WHEN count(*) FILTER (WHERE NA_Sales IS NULL) = 0 THEN sum(NA_Sales) END, 6) AS na_sales
+FROM clean GROUP BY Publisher"""
+
+SALES_TIER_REPORT_SQL = f"""{_WITH_CLEAN}
+SELECT CAST(row_number() OVER (ORDER BY Sales_Rank DESC NULLS LAST) AS INTEGER) AS position,
+       Sales_Rank, {_LABEL_SQL} AS label, count(*) AS n
+FROM clean GROUP BY Sales_Rank"""
+
+TIER_COUNTS_BY_YEAR_SQL = f"""{_WITH_CLEAN}
+SELECT Year_of_Release, Sales_Rank, count(*) AS n,
+       round(count(*) / sum(count(*)) OVER (PARTITION BY Year_of_Release), 6) AS share
+FROM clean GROUP BY Year_of_Release, Sales_Rank"""
+
+TIER_COUNTS_BY_PLATFORM_SQL = f"""{_WITH_CLEAN}
+SELECT Platform, Sales_Rank, {_LABEL_SQL} AS label, count(*) AS n,
+       round(count(*) / sum(count(*)) OVER (PARTITION BY Platform), 6) AS share
+FROM clean GROUP BY Platform, Sales_Rank"""
+
+TOP_NA_SELLERS_SQL = f"""{_WITH_CLEAN}
+SELECT * FROM (
+  SELECT row_id, Name, Platform, Year_of_Release, NA_Sales,
+         CAST(rank() OVER (ORDER BY NA_Sales DESC) AS INTEGER) AS na_rank
+  FROM clean WHERE NA_Sales IS NOT NULL) WHERE na_rank <= 10"""
+
+TOP_SELLERS_PER_GENRE_SQL = f"""{_WITH_CLEAN}
+SELECT * FROM (
+  SELECT Genre, row_id, Name, Platform, NA_Sales,
+         CAST(rank() OVER (PARTITION BY Genre ORDER BY NA_Sales DESC) AS INTEGER) AS genre_rank
+  FROM clean WHERE NA_Sales IS NOT NULL) WHERE genre_rank <= 3"""
+
+REPEATED_TITLE_PLATFORM_SQL = f"""{_WITH_CLEAN}
+SELECT Name, Platform, count(*) AS n, list(row_id ORDER BY row_id) AS row_ids
+FROM clean GROUP BY Name, Platform HAVING count(*) > 1"""
+
+NA_SALES_SUMMARY_SQL = f"""{_WITH_CLEAN}
+SELECT count(*) AS n, count(*) FILTER (WHERE NA_Sales IS NULL) AS n_missing, {_six_sql('NA_Sales')}
+FROM clean"""
+
+PLATFORM_SALES_QUARTILES_SQL = f"""{_WITH_CLEAN}
+SELECT Platform, count(*) AS n, {_six_sql('NA_Sales')} FROM clean GROUP BY Platform"""
+
+_RAW_ORDER = R.RAW_COLUMNS[1:] + [R.TIER]
+RAW_SUMMARY_TABLE_SQL = f"{_WITH_CLEAN},\nnamed AS (SELECT *, {_RAW_TIER_SQL} AS Sales_Rank FROM dedup)\n" + "\nUNION ALL\n".join(
+    (
+        f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, 'numeric' AS kind, count(*) AS n, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS n_missing, {_six_sql(f'CAST({c} AS DOUBLE)')} FROM named"
+    )
+    if c in R.SALES_COLUMNS + [R.TIER]
+    else (
+        f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, 'text' AS kind, count(*) AS n, "
+        "CAST(NULL AS BIGINT) AS n_missing, CAST(NULL AS DOUBLE) AS min, CAST(NULL AS DOUBLE) AS q1, "
+        "CAST(NULL AS DOUBLE) AS median, CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS q3, "
+        "CAST(NULL AS DOUBLE) AS max FROM named"
+    )
+    for i, c in enumerate(_RAW_ORDER)
+)
+
+TRAIN_MISSING_PROFILE_SQL = f"{_WITH_SPLIT},\ntrain AS {_TRAIN}\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+    f"round(count(*) FILTER (WHERE {c} IS NULL) / count(*), 6) AS fraction FROM train"
+    for i, c in enumerate(R.CLEAN_COLUMNS)
+)
+
+MISSING_PROFILE_BY_PLATFORM_SQL = f"{_WITH_SPLIT},\ntrain AS {_TRAIN}\n" + "\nUNION ALL\n".join(
+    f"SELECT Platform, '{c}' AS column_name, count(*) AS n, count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
+    f"round(count(*) FILTER (WHERE {c} IS NULL) / count(*), 6) AS fraction FROM train GROUP BY Platform"
+    for c in R.CLEAN_COLUMNS
+    if c not in (R.KEY, "Platform")
+)
+
+
+def _histogram_sql(chart: str, source: str, value: str, bins: int | None, width: float | None) -> str:
+    w = f"{float(width)}" if width is not None else f"CASE WHEN hi = lo THEN 0.1 ELSE (hi - lo) / {bins - 1} END"
+    return f"""(WITH v AS (SELECT CAST({value} AS DOUBLE) AS x FROM {source} WHERE {value} IS NOT NULL),
+  p AS (SELECT w, w / 2 + floor((lo - w / 2) / w) * w AS origin
+        FROM (SELECT {w} AS w, lo FROM (SELECT min(x) AS lo, max(x) AS hi FROM v) WHERE lo IS NOT NULL)),
+  b AS (SELECT CAST(greatest(ceil((x - origin) / w - 1e-8) - 1, 0) AS INTEGER) AS bin FROM v, p),
+  c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+  allb AS (SELECT CAST(range AS INTEGER) AS bin FROM range(0, (SELECT max(bin) + 1 FROM c)))
+  SELECT '{chart}' AS chart, allb.bin, round(origin + allb.bin * w, 6) AS x_min,
+         round(origin + (allb.bin + 1) * w, 6) AS x_max, coalesce(c.n, 0) AS n
+  FROM allb CROSS JOIN p LEFT JOIN c ON allb.bin = c.bin)"""
+
+
+TRAIN_HISTOGRAMS_SQL = f"{_WITH_SPLIT},\ntrain AS {_TRAIN}\n" + "\nUNION ALL\n".join(
+    [
+        "SELECT * FROM " + _histogram_sql("na_sales", "train", "NA_Sales", 10, None),
+        "SELECT * FROM " + _histogram_sql("sales_rank", "train", "Sales_Rank", None, 1.0),
+        "SELECT * FROM " + _histogram_sql("na_sales_le_0_5", "(SELECT * FROM train WHERE NA_Sales <= 0.5)", "NA_Sales", 10, None),
+    ]
+)
+
+
+def _correlation_sql(pairwise: bool) -> str:
+    cols = R.CLEAN_NUMERIC_COLUMNS
+    parts = []
+    for a in cols:
+        for b in cols:
+            if a == b:
+                parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, CAST(1.0 AS DOUBLE) AS corr")
+                continue
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            xa, xb = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+            r = (
+                f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND stddev_samp({xa}) FILTER (WHERE {both}) > 0 "
+                f"AND stddev_samp({xb}) FILTER (WHERE {both}) > 0 THEN covar_samp({xa}, {xb}) FILTER (WHERE {both}) / "
+                f"(stddev_samp({xa}) FILTER (WHERE {both}) * stddev_samp({xb}) FILTER (WHERE {both})) END"
+            )
+            if not pairwise:
+                r = f"CASE WHEN count(*) FILTER (WHERE {a} IS NULL OR {b} IS NULL) = 0 THEN {r} END"
+            parts.append(f"SELECT '{a}', '{b}', round({r}, 6) FROM train")
+    return f"{_WITH_SPLIT},\ntrain AS {_TRAIN}\n" + "\nUNION ALL\n".join(parts)
+
+
+TRAIN_CORRELATIONS_SQL = _correlation_sql(pairwise=False)
+TRAIN_CORRELATIONS_PAIRWISE_SQL = _correlation_sql(pairwise=True)
