@@ -13,7 +13,7 @@ from quarry.functions.stats import strict_mean, strict_rmse
 from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE
 from quarry.operators.effects import factor_stats, fit, predict
 from quarry.operators.split import IS_TEST, SPLIT_SQL_CTE
-from quarry.plans.study import SalesStudy, best_model, lambda_grid
+from quarry.plans.study import MODELS, SalesStudy, best_model, lambda_grid
 from quarry.plans.tables import clean_table, output_dir, rounded, split_table, write_table
 from quarry.session import materialize
 from quarry.sources import releases as R
@@ -164,33 +164,198 @@ def region_leaderboards(spark: SparkSession, root: str) -> DataFrame:
     return rounded(out)
 
 
-def _residual_chain_sql(rows: str, factors: list[str]) -> str:
-    """DuckDB CTEs fitting the effects row by row for every ``lam`` of
-    ``rows``: b1..bk (lam, v, n, b) and r0..rk (the rows with residuals)."""
+# -- DuckDB text of the same queries, fitted row by row, used as test oracles --
+
+_TEXT_FACTORS = {"Platform", "Genre"}
+_PREFIX_MODEL = {1: 0, 2: 1, 3: 2, 4: 1, 5: 2, 6: 4, 7: 5}
+
+
+def _chain_sql(rows: str, tag: str, y: str = "NA_Sales") -> str:
+    """CTEs fitting every model ``g`` of ``rows`` (columns g, lam) row by row:
+    {tag}mu (g, mu), {tag}b1..b5 (g, lam, v, n, b) and {tag}r0..r5 (rows with
+    the residual after each factor)."""
     parts = [
-        f"mu AS (SELECT avg(NA_Sales) AS mu FROM {rows}_base)",
-        f"r0 AS (SELECT x.*, x.NA_Sales - mu.mu AS r0 FROM {rows} x, mu)",
+        f"{tag}mu AS (SELECT g, avg({y}) AS mu FROM {rows} GROUP BY g)",
+        f"{tag}r0 AS (SELECT x.*, x.{y} - m.mu AS r0 FROM {rows} x JOIN {tag}mu m ON x.g = m.g)",
     ]
-    for j, f in enumerate(factors, 1):
+    for j, f in enumerate(R.FACTORS, 1):
         parts.append(
-            f"b{j} AS (SELECT lam, {f} AS v, count(*) AS n, sum(r{j-1}) / (count(*) + lam) AS b "
-            f"FROM r{j-1} GROUP BY lam, {f})"
+            f"{tag}b{j} AS (SELECT g, lam, {f} AS v, count(*) AS n, sum(r{j - 1}) / (count(*) + lam) AS b "
+            f"FROM {tag}r{j - 1} GROUP BY g, lam, {f})"
         )
         parts.append(
-            f"r{j} AS (SELECT x.*, x.r{j-1} - b{j}.b AS r{j} FROM r{j-1} x JOIN b{j} "
-            f"ON x.lam = b{j}.lam AND x.{f} IS NOT DISTINCT FROM b{j}.v)"
+            f"{tag}r{j} AS (SELECT x.*, x.r{j - 1} - b.b AS r{j} FROM {tag}r{j - 1} x JOIN {tag}b{j} b "
+            f"ON x.g = b.g AND x.{f} IS NOT DISTINCT FROM b.v)"
         )
     return ",\n".join(parts)
 
 
-# Training error at every penalty for the four factor lists, computed row by
-# row in DuckDB; a test oracle for the statistics-based sweep.
-LAMBDA_SWEEP_CURVES_SQL = f"""WITH {CLEAN_RELEASES_SQL_CTE},
-{SPLIT_SQL_CTE},
-fit_rows_base AS (SELECT * FROM split WHERE NOT is_test),
-fit_rows AS (SELECT f.*, g.i / 4 AS lam FROM fit_rows_base f, range(41) g(i)),
-{_residual_chain_sql('fit_rows', R.FACTORS)}
-SELECT CAST(k AS INTEGER) AS n_factors, lam AS lambda, round(sqrt(avg(r * r)), 6) AS rmse
-FROM (SELECT 1 AS k, lam, r1 AS r FROM r5 UNION ALL SELECT 2, lam, r2 FROM r5
-      UNION ALL SELECT 4, lam, r4 FROM r5 UNION ALL SELECT 5, lam, r5 FROM r5)
-GROUP BY k, lam"""
+def _predict_sql(name: str, rows: str, tag: str) -> str:
+    """CTE ``name``: ``rows`` (with g) and p0..p5, the prediction using the
+    first k factors of fit ``tag``; unseen levels add 0."""
+    joins = " ".join(
+        f"LEFT JOIN {tag}b{j} b{j} ON x.g = b{j}.g AND x.{f} IS NOT DISTINCT FROM b{j}.v"
+        for j, f in enumerate(R.FACTORS, 1)
+    )
+    preds = ", ".join(
+        "m.mu" + "".join(f" + coalesce(b{i}.b, 0)" for i in range(1, k + 1)) + f" AS p{k}" for k in range(6)
+    )
+    return f"{name} AS (SELECT x.*, {preds} FROM {rows} x JOIN {tag}mu m ON x.g = m.g {joins})"
+
+
+def _effects_select(tag: str, with_lambda: bool) -> str:
+    lam = "CAST(b.lam AS DOUBLE) AS lambda, " if with_lambda else ""
+    parts = []
+    for j, f in enumerate(R.FACTORS, 1):
+        text = "b.v" if f in _TEXT_FACTORS else "CAST(NULL AS VARCHAR)"
+        num = "CAST(NULL AS DOUBLE)" if f in _TEXT_FACTORS else "CAST(b.v AS DOUBLE)"
+        parts.append(
+            f"SELECT {lam}CAST({j} AS INTEGER) AS factor_no, '{f}' AS factor, {text} AS level_text, {num} AS level_num, "
+            f"b.n, round(b.b, 6) AS effect, round(m.mu, 6) AS mu FROM {tag}b{j} b JOIN {tag}mu m ON b.g = m.g"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+_SPLIT_HEAD = f"WITH {CLEAN_RELEASES_SQL_CTE},\n{SPLIT_SQL_CTE}"
+_GRID = "(SELECT i AS g, i / 4 AS lam FROM range(41) t(i))"
+_RMSE_BY_PREFIX = "SELECT 1 AS k, g, r1 AS r FROM {t}r5 UNION ALL SELECT 2, g, r2 FROM {t}r5 UNION ALL SELECT 4, g, r4 FROM {t}r5 UNION ALL SELECT 5, g, r5 FROM {t}r5"
+def _sweep_sql(head: str) -> str:
+    return f"""{head},
+sweep_rows AS (SELECT s.*, gr.g, gr.lam FROM split s, {_GRID} gr WHERE NOT s.is_test),
+{_chain_sql('sweep_rows', 's_')},
+curves AS (SELECT k, g, g / 4 AS lam, sqrt(avg(r * r)) AS rmse FROM ({_RMSE_BY_PREFIX.format(t='s_')}) GROUP BY k, g),
+best AS (SELECT k, min(rmse) AS m FROM curves WHERE rmse IS NOT NULL GROUP BY k),
+argmin AS (SELECT b.k, (SELECT min(c.lam) FROM curves c WHERE c.k = b.k AND c.rmse = b.m) AS lam, b.m AS min_rmse FROM best b)"""
+
+
+_SWEEP = _sweep_sql(_SPLIT_HEAD)
+
+# Training error at every penalty for the four factor lists.
+LAMBDA_SWEEP_CURVES_SQL = f"""{_SWEEP}
+SELECT CAST(k AS INTEGER) AS n_factors, lam AS lambda, round(rmse, 6) AS rmse FROM curves"""
+
+SWEEP_ARGMIN_SQL = f"""{_SWEEP}
+SELECT CAST(k AS INTEGER) AS n_factors, lam AS lambda, round(min_rmse, 6) AS min_rmse FROM argmin"""
+
+HOLDOUT_SWEEP_CURVES_SQL = f"""{_SWEEP},
+test_rows AS (SELECT s.*, gr.g FROM split s, {_GRID} gr WHERE s.is_test),
+{_predict_sql('test_pred', 'test_rows', 's_')},
+test_curves AS (
+  SELECT k, g, sqrt(avg(e * e)) AS rmse FROM (
+    SELECT 1 AS k, g, NA_Sales - p1 AS e FROM test_pred UNION ALL SELECT 2, g, NA_Sales - p2 FROM test_pred
+    UNION ALL SELECT 4, g, NA_Sales - p4 FROM test_pred UNION ALL SELECT 5, g, NA_Sales - p5 FROM test_pred)
+  GROUP BY k, g)
+SELECT CAST(c.k AS INTEGER) AS n_factors, c.lam AS lambda, round(c.rmse, 6) AS train_rmse, round(t.rmse, 6) AS test_rmse
+FROM curves c JOIN test_curves t ON c.k = t.k AND c.g = t.g"""
+
+def _tuned_sql(head: str) -> str:
+    return f"""{_sweep_sql(head)},
+tuned_rows AS (SELECT s.*, a.k AS g, coalesce(a.lam, 0) AS lam FROM split s, argmin a WHERE s.is_test),
+{_chain_sql('tuned_rows', 't_')},
+tuned AS (
+  SELECT g AS k, sqrt(avg(r * r)) AS rmse FROM ({_RMSE_BY_PREFIX.format(t='t_')}) WHERE k = g GROUP BY g)"""
+
+
+_TUNED = _tuned_sql(_SPLIT_HEAD)
+
+TUNED_LAMBDA_BY_PREFIX_SQL = f"""{_TUNED}
+SELECT CAST(a.k AS INTEGER) AS n_factors, a.lam AS lambda, round(a.min_rmse, 6) AS train_rmse, round(t.rmse, 6) AS test_rmse
+FROM argmin a JOIN tuned t ON a.k = t.k"""
+
+_METHODS = "(VALUES " + ", ".join(f"({no}, '{m}', {k})" for no, m, k in MODELS) + ") AS mt(model_no, method, k)"
+def boards_sql(head: str) -> str:
+    """Common table expressions of both leaderboards over the tables ``head``
+    defines (it must end in a ``split`` expression)."""
+    return f"""{_tuned_sql(head)},
+mu_train AS (SELECT avg(NA_Sales) AS mu FROM split WHERE NOT is_test),
+m1 AS (SELECT sqrt(avg((s.NA_Sales - m.mu) * (s.NA_Sales - m.mu))) AS rmse FROM split s, mu_train m WHERE s.is_test),
+models AS (
+  SELECT mt.model_no, mt.method, mt.k,
+         CASE WHEN mt.model_no >= 4 THEN coalesce(a.lam, 0) WHEN mt.model_no > 1 THEN 0 END AS lam
+  FROM {_METHODS} LEFT JOIN argmin a ON a.k = mt.k),
+fixed_rows AS (SELECT s.*, m.model_no AS g, m.lam FROM split s, models m WHERE s.is_test AND m.model_no IN (2, 3)),
+{_chain_sql('fixed_rows', 'f_')},
+fixed AS (
+  SELECT g AS model_no, sqrt(avg(e * e)) AS rmse FROM (
+    SELECT x.g, CASE WHEN x.g = 2 THEN x.r1 ELSE x.r2 - m.mu END AS e FROM f_r5 x JOIN f_mu m ON x.g = m.g)
+  GROUP BY g),
+reference AS (
+  SELECT m.model_no, m.method, m.lam, CASE WHEN m.model_no = 1 THEN (SELECT rmse FROM m1)
+         WHEN m.model_no IN (2, 3) THEN f.rmse ELSE t.rmse END AS rmse
+  FROM models m LEFT JOIN fixed f ON f.model_no = m.model_no LEFT JOIN tuned t ON t.k = m.k AND m.model_no >= 4),
+hold_rows AS (SELECT s.*, m.model_no AS g, coalesce(m.lam, 0) AS lam FROM split s, models m WHERE NOT s.is_test),
+{_chain_sql('hold_rows', 'h_')},
+hold_test AS (SELECT s.*, m.model_no AS g FROM split s, models m WHERE s.is_test),
+{_predict_sql('hold_pred', 'hold_test', 'h_')},
+holdout AS (
+  SELECT m.model_no, m.method, m.lam, sqrt(avg(e * e)) AS rmse FROM (
+    SELECT g, NA_Sales - CASE mt.k WHEN 0 THEN p0 WHEN 1 THEN p1 WHEN 2 THEN p2 WHEN 4 THEN p4 ELSE p5 END AS e
+    FROM hold_pred JOIN models mt ON hold_pred.g = mt.model_no) x
+  JOIN models m ON m.model_no = x.g GROUP BY m.model_no, m.method, m.lam)"""
+
+
+_BOARDS = boards_sql(_SPLIT_HEAD)
+
+LEADERBOARD_REFERENCE_SQL = f"""{_BOARDS}
+SELECT CAST(model_no AS INTEGER) AS model_no, method, CAST(lam AS DOUBLE) AS lambda, round(rmse, 6) AS rmse FROM reference"""
+
+LEADERBOARD_HOLDOUT_SQL = f"""{_BOARDS}
+SELECT CAST(model_no AS INTEGER) AS model_no, method, CAST(lam AS DOUBLE) AS lambda, round(rmse, 6) AS rmse FROM holdout"""
+
+BEST_MODEL_PICK_SQL = f"""{_BOARDS},
+both_boards AS (SELECT 'reference' AS protocol, * FROM reference UNION ALL SELECT 'holdout', * FROM holdout)
+SELECT protocol, CAST(model_no AS INTEGER) AS model_no, method, rmse FROM (
+  SELECT *, row_number() OVER (PARTITION BY protocol ORDER BY round(rmse, 6), model_no) AS pick
+  FROM both_boards WHERE rmse IS NOT NULL) WHERE pick = 1"""
+
+_FIT1 = f"""{_SPLIT_HEAD},
+fit_rows AS (SELECT s.*, 1 AS g, 1.0 AS lam FROM split s WHERE NOT s.is_test),
+{_chain_sql('fit_rows', 'e_')}"""
+
+EFFECTS_FIT_TABLES_SQL = f"{_FIT1}\n{_effects_select('e_', with_lambda=False)}"
+
+EFFECTS_BY_LAMBDA_SQL = f"""{_SPLIT_HEAD},
+fit_rows AS (SELECT s.*, gr.g, gr.lam FROM split s, {_GRID} gr WHERE NOT s.is_test),
+{_chain_sql('fit_rows', 'e_')}
+{_effects_select('e_', with_lambda=True)}"""
+
+_PRED1 = f"""{_FIT1},
+test_rows AS (SELECT s.*, 1 AS g FROM split s WHERE s.is_test),
+{_predict_sql('test_pred', 'test_rows', 'e_')}"""
+
+EFFECTS_PREDICT_ROWS_SQL = f"{_PRED1}\nSELECT row_id, NA_Sales, round(p5, 6) AS pred FROM test_pred"
+
+EFFECTS_SCORE_VALUE_SQL = f"""{_PRED1}
+SELECT count(*) AS n, round(CASE WHEN count(*) FILTER (WHERE NA_Sales IS NULL OR p5 IS NULL) = 0
+                                 THEN sqrt(avg((NA_Sales - p5) * (NA_Sales - p5))) END, 6) AS rmse
+FROM test_pred"""
+
+_CLEAN_HEAD = f"WITH {CLEAN_RELEASES_SQL_CTE}"
+
+NA_SALES_MEAN_SQL = f"""{_CLEAN_HEAD}
+SELECT count(*) AS n, round(CASE WHEN count(*) FILTER (WHERE NA_Sales IS NULL) = 0 THEN avg(NA_Sales) END, 6) AS mean
+FROM clean"""
+
+BASELINE_RMSE_SQL = f"""{_SPLIT_HEAD},
+mu AS (SELECT CASE WHEN count(*) FILTER (WHERE NA_Sales IS NULL) = 0 THEN avg(NA_Sales) END AS mu_train
+       FROM split WHERE NOT is_test)
+SELECT round(mu.mu_train, 6) AS mu_train, count(*) AS n_test,
+       round(CASE WHEN count(*) FILTER (WHERE s.NA_Sales IS NULL OR mu.mu_train IS NULL) = 0
+                  THEN sqrt(avg((s.NA_Sales - mu.mu_train) * (s.NA_Sales - mu.mu_train))) END, 6) AS rmse
+FROM mu LEFT JOIN split s ON s.is_test GROUP BY mu.mu_train"""
+
+PLATFORM_MEAN_EFFECTS_SQL = f"""{_CLEAN_HEAD},
+m AS (SELECT avg(NA_Sales) AS mu FROM clean)
+SELECT Platform, count(*) AS n, round(any_value(m.mu), 6) AS mu, round(avg(NA_Sales - m.mu), 6) AS effect
+FROM clean, m GROUP BY Platform"""
+
+PLATFORM_SHRUNK_EFFECTS_SQL = f"""{_CLEAN_HEAD},
+m AS (SELECT avg(NA_Sales) AS mu FROM clean)
+SELECT Platform, count(*) AS n, round(sum(NA_Sales - m.mu) / (count(*) + 1), 6) AS effect
+FROM clean, m GROUP BY Platform"""
+
+GENRE_RESIDUAL_EFFECTS_SQL = f"""{_CLEAN_HEAD},
+m AS (SELECT avg(NA_Sales) AS mu FROM clean),
+bp AS (SELECT Platform, sum(NA_Sales - m.mu) / (count(*) + 1) AS b FROM clean, m GROUP BY Platform)
+SELECT c.Genre, count(*) AS n, round(sum(c.NA_Sales - m.mu - bp.b) / (count(*) + 1), 6) AS effect
+FROM clean c CROSS JOIN m JOIN bp ON c.Platform IS NOT DISTINCT FROM bp.Platform GROUP BY c.Genre"""
