@@ -46,14 +46,16 @@ def _sql_decimal(column: str) -> str:
     )
 
 
-# DuckDB text of the clean release table, as common table expressions ending
-# in ``clean``; a test oracle for clean_releases.
-CLEAN_RELEASES_SQL_CTE = f"""
-dedup AS (
-  SELECT * FROM game_releases WHERE Name IS NOT NULL
+def clean_releases_sql_cte(source: str = "game_releases", prefix: str = "") -> str:
+    """DuckDB text of the clean release table over ``source``, as common table
+    expressions ``{prefix}dedup`` and ``{prefix}clean``; a test oracle for
+    clean_releases."""
+    return f"""
+{prefix}dedup AS (
+  SELECT * FROM {source} WHERE Name IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY row_id) = 1
 ),
-clean AS (
+{prefix}clean AS (
   SELECT row_id, Name, Platform,
          {_sql_decimal('Year_of_Release')} AS Year_of_Release,
          Genre, Publisher, NA_Sales, EU_Sales, JP_Sales, Other_Sales, Global_Sales,
@@ -66,7 +68,10 @@ clean AS (
                    WHEN NA_Sales >= 0.5 THEN 5 WHEN NA_Sales >= 0.25 THEN 4
                    WHEN NA_Sales >= 0.1 THEN 3 WHEN NA_Sales >= 0.05 THEN 2 ELSE 1 END
               AS INTEGER) AS Sales_Rank
-  FROM dedup
+  FROM {prefix}dedup
 )"""
 
+
+CLEAN_RELEASES_SQL_CTE = clean_releases_sql_cte()
+
 RELEASE_CLEAN_SQL = f"WITH {CLEAN_RELEASES_SQL_CTE}\nSELECT * FROM clean"
