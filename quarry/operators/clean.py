@@ -28,14 +28,23 @@ def typed_releases(
     return add_tier(df.filter(F.col(name).isNotNull()).withColumns({**typed, **rounded_cols}))
 
 
+def one_per_key(raw: DataFrame) -> DataFrame:
+    """Drop repeated deliveries.
+
+    Copies of a key are identical in every column, so a distinct over whole
+    rows keeps exactly one per key.  It runs as a hash aggregate that removes
+    copies map-side before the shuffle; a per-key ``first()`` would need a
+    sort-based aggregate over every text column."""
+    return raw.distinct()
+
+
 def clean_releases(raw: DataFrame, key: str = R.KEY) -> DataFrame:
     """One row per key with a name, typed and tiered, in the clean column order.
 
-    Repeated deliveries of a key are identical, so any copy may stand for the
-    rest.  The name filter runs before the de-duplication shuffle and is pushed
-    into the scan."""
+    The name filter runs before the de-duplication shuffle and is pushed into
+    the scan."""
     named = raw.filter(F.col(R.NAME).isNotNull())
-    return typed_releases(named.dropDuplicates([key])).select(*R.CLEAN_COLUMNS)
+    return typed_releases(one_per_key(named)).select(*R.CLEAN_COLUMNS)
 
 
 def _sql_decimal(column: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.coerce import tier_label
 from quarry.functions.stats import approx_quantiles
-from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE, add_tier
+from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE, add_tier, one_per_key
 from quarry.operators.describe import column_summaries, correlations, histogram, missing_counts, six_numbers
 from quarry.operators.order import first_rows, positions, top_with_ties
 from quarry.operators.split import IS_TEST, SPLIT_SQL_CTE, STRATUM, quantile_breaks, stratum_report
@@ -68,7 +68,7 @@ def split_stratum_report(spark: SparkSession, root: str) -> DataFrame:
 def _raw_named(spark: SparkSession, root: str) -> DataFrame:
     """Named raw releases, one per key, score columns still text, with tier."""
     raw = R.game_releases(spark, root).filter(F.col(R.NAME).isNotNull())
-    return add_tier(raw.dropDuplicates([R.KEY]))
+    return add_tier(one_per_key(raw))
 
 
 def head_six_rows(spark: SparkSession, root: str) -> DataFrame:

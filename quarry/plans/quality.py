@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.coerce import DECIMAL_TEXT
-from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE
+from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE, one_per_key
 from quarry.plans.tables import clean_table, output_dir, rounded, write_table
 from quarry.sources import releases as R
 
@@ -21,7 +21,7 @@ def quality_rules(raw: DataFrame) -> DataFrame:
     One aggregate pass: the repeated-delivery rule compares the row count with
     the distinct key count; the other rules count distinct keys, reduced first
     to one row per key so repeated deliveries count once."""
-    per_key = raw.dropDuplicates([R.KEY])
+    per_key = one_per_key(raw)
     name = F.col(R.NAME)
     rules: list[tuple[str, F.Column]] = [
         ("name_missing", name.isNull()),
