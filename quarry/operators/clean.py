@@ -28,14 +28,14 @@ def typed_releases(
     return add_tier(df.filter(F.col(name).isNotNull()).withColumns({**typed, **rounded_cols}))
 
 
-def one_per_key(raw: DataFrame) -> DataFrame:
-    """Drop repeated deliveries.
+def one_per_key(raw: DataFrame, key: str = R.KEY) -> DataFrame:
+    """Drop repeated deliveries: copies of a key are identical, so any one
+    stands for the rest.
 
-    Copies of a key are identical in every column, so a distinct over whole
-    rows keeps exactly one per key.  It runs as a hash aggregate that removes
-    copies map-side before the shuffle; a per-key ``first()`` would need a
-    sort-based aggregate over every text column."""
-    return raw.distinct()
+    Grouping by the key alone (not by whole rows) lets a later projection
+    prune the scan to the key and the columns it uses, and the partial
+    aggregate removes copies map-side before the shuffle."""
+    return raw.dropDuplicates([key])
 
 
 def clean_releases(raw: DataFrame, key: str = R.KEY) -> DataFrame:
@@ -44,7 +44,7 @@ def clean_releases(raw: DataFrame, key: str = R.KEY) -> DataFrame:
     The name filter runs before the de-duplication shuffle and is pushed into
     the scan."""
     named = raw.filter(F.col(R.NAME).isNotNull())
-    return typed_releases(one_per_key(named)).select(*R.CLEAN_COLUMNS)
+    return typed_releases(one_per_key(named, key)).select(*R.CLEAN_COLUMNS)
 
 
 def _sql_decimal(column: str) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import corrections as K
 from quarry.plans.feed import clean_from_state, correction_registers
+from quarry.session import materialize, small
 from quarry.sources import csv_files as C
 from quarry.sources import releases as R
 
@@ -76,18 +77,42 @@ def merge_stream(spark: SparkSession, landing: str, schema, out: str, on_batch=N
     _run(correction_stream(spark, landing, schema), handle, f"{out}/checkpoint")
 
 
-def current_state(spark: SparkSession, base_state: DataFrame, out: str, upto: int | None = None) -> DataFrame:
-    """Base registers combined with the logged batches (up to ``upto``)."""
+def current_state(
+    spark: SparkSession, base_state: DataFrame, out: str, upto: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    """Base registers combined with the logged batches (up to ``upto``),
+    optionally only for the keys in ``keys``."""
     logs = _batches(spark, f"{out}/log")
+    if keys is not None:
+        keys = small(materialize(keys.select(R.KEY).distinct()))
+        base_state = base_state.join(keys, R.KEY, "left_semi")
     if logs is None:
-        return base_state
+        return K.combine(base_state, R.KEY)
     if upto is not None:
         logs = logs.filter(F.col("batch_id") <= upto)
+    if keys is not None:
+        logs = logs.join(keys, R.KEY, "left_semi")
     return K.combine(base_state.unionByName(logs.drop("batch_id"), allowMissingColumns=True), R.KEY)
 
 
-def corrected_releases(spark: SparkSession, base_state: DataFrame, out: str, upto: int | None = None) -> DataFrame:
-    return clean_from_state(current_state(spark, base_state, out, upto))
+def corrected_releases(
+    spark: SparkSession, base_state: DataFrame, out: str, upto: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
+    return clean_from_state(current_state(spark, base_state, out, upto, keys))
+
+
+def tier_count_delta(spark: SparkSession, base_state: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """(Sales_Rank, n) change made by one batch: the batch's releases counted
+    after it, minus the same releases counted before it."""
+    keys = spark.read.parquet(f"{out}/log/batch_id={batch_id}").select(R.KEY)
+    after = corrected_releases(spark, base_state, out, upto=batch_id, keys=keys)
+    before = corrected_releases(spark, base_state, out, upto=batch_id - 1, keys=keys)
+    return (
+        after.select(R.TIER, F.lit(1).alias("d"))
+        .unionByName(before.select(R.TIER, F.lit(-1).alias("d")))
+        .groupBy(R.TIER)
+        .agg(F.sum("d").alias("n"))
+    )
 
 
 # -- releases as a stream --------------------------------------------------------
