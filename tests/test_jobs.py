@@ -47,3 +47,11 @@ def test_study_resumes_after_stop(spark, sf0001, scratch):
     assert _same(picks, again)
     six = [F.col(c) for c in ("protocol", "model_no", "method")] + [F.round("rmse", 6)]
     assert _same(picks.select(*six), modelling.best_model_pick(spark, sf0001).select(*six))
+
+
+def test_region_leaderboards_include_the_study(spark, sf0001):
+    regions = modelling.region_leaderboards(spark, sf0001)
+    assert regions.count() == 70
+    for protocol, board in (("reference", modelling.leaderboard_reference), ("holdout", modelling.leaderboard_holdout)):
+        na = regions.filter((F.col("target") == "NA_Sales") & (F.col("protocol") == protocol)).drop("target", "protocol")
+        assert _same(na, board(spark, sf0001))
