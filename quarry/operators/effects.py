@@ -26,6 +26,10 @@ grid of penalties, several factor lists and several models are all fitted and
 scored from two scans (training and test rows) however large the facts are.
 Each effect table is materialised, so plans stay linear in the number of
 factors.
+
+Statistics can be kept apart by ``by`` columns (for example one block per
+sales target): every fit and score then runs per block, all blocks in the same
+small jobs, so several targets cost one scan of the facts.
 """
 
 from __future__ import annotations
@@ -62,17 +66,35 @@ def level_columns(df: DataFrame, factor: str, prefix: str = "level") -> list[F.C
     return [F.lit(None).cast("string").alias(f"{prefix}_text"), c.cast("double").alias(f"{prefix}_num")]
 
 
+def _on(a: DataFrame, b: DataFrame, by: tuple[str, ...], how: str = "inner") -> DataFrame:
+    """Join on the ``by`` columns, or a cross join of a small ``b`` when there
+    are none."""
+    return a.join(F.broadcast(b), list(by), how) if by else a.crossJoin(F.broadcast(b))
+
+
+def _eq(a: str, b: str, columns) -> list[F.Column]:
+    return [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns]
+
+
+def _same_level(a: str, a_prefix: str, b: str, b_prefix: str = "level") -> F.Column:
+    return F.col(f"{a}.{a_prefix}_text").eqNullSafe(F.col(f"{b}.{b_prefix}_text")) & F.col(
+        f"{a}.{a_prefix}_num"
+    ).eqNullSafe(F.col(f"{b}.{b_prefix}_num"))
+
+
 @dataclass(frozen=True)
 class FactorStats:
-    """Sufficient statistics of one table for an ordered factor list."""
+    """Sufficient statistics of one table for an ordered factor list, per
+    block of the ``by`` columns."""
 
     factors: tuple[str, ...]
-    totals: DataFrame  # one row: n, n_null, sum_y, m2
-    levels: DataFrame  # factor_no, level_text, level_num, n, sum_y
-    pairs: DataFrame  # i, j, u_text, u_num, v_text, v_num, n
+    by: tuple[str, ...]
+    totals: DataFrame  # by..., n, n_null, sum_y, m2
+    levels: DataFrame  # by..., factor_no, level_text, level_num, n, sum_y
+    pairs: DataFrame  # by..., i, j, u_text, u_num, v_text, v_num, n
 
 
-def factor_stats(df: DataFrame, target: str, factors: list[str]) -> FactorStats:
+def factor_stats(df: DataFrame, target: str, factors: list[str], by: list[str] | None = None) -> FactorStats:
     """Reduce ``df`` to the statistics every fit and score needs.
 
     Rows are first grouped into cells, one per combination of factor levels
@@ -80,10 +102,11 @@ def factor_stats(df: DataFrame, target: str, factors: list[str]) -> FactorStats:
     more than others); the cells then feed one GROUPING SETS aggregate for all
     single factors and factor pairs.  A NULL target is counted, so fits can
     refuse it."""
+    by = tuple(by or ())
     k = len(factors)
     y = F.col(target)
     cells = materialize(
-        df.groupBy(*factors).agg(
+        df.groupBy(*by, *factors).agg(
             F.count("*").alias("n"),
             F.count_if(y.isNull()).alias("n_null"),
             F.sum(y).alias("sum_y"),
@@ -91,41 +114,40 @@ def factor_stats(df: DataFrame, target: str, factors: list[str]) -> FactorStats:
         )
     )
 
-    n, sy = F.sum("n"), F.sum("sum_y")
-    first = cells.agg(n.alias("n"), F.sum("n_null").alias("n_null"), sy.alias("sum_y"))
+    first = cells.groupBy(*by).agg(
+        F.sum("n").alias("_n"), F.sum("n_null").alias("_nn"), F.sum("sum_y").alias("_sy")
+    )
+    # sum of squared deviations from the block mean, from the cells' own
     totals = materialize(
-        cells.crossJoin(F.broadcast(first.select(
-            F.col("n").alias("_n"), F.col("n_null").alias("_nn"), F.col("sum_y").alias("_sy")
-        )))
-        .groupBy("_n", "_nn", "_sy")
+        _on(cells, first, by)
+        .groupBy(*by, "_n", "_nn", "_sy")
         .agg(
             F.sum(
                 F.col("m2")
                 + F.col("n") * F.pow(F.col("sum_y") / F.col("n") - F.col("_sy") / F.col("_n"), 2)
             ).alias("m2")
         )
-        .select(
-            F.col("_n").alias("n"), F.col("_nn").alias("n_null"), F.col("_sy").alias("sum_y"), "m2"
-        )
+        .select(*by, F.col("_n").alias("n"), F.col("_nn").alias("n_null"), F.col("_sy").alias("sum_y"), "m2")
     )
 
-    singles = [[f] for f in factors]
-    pair_sets = [[factors[i], factors[j]] for i in range(k) for j in range(i + 1, k)]
+    singles = [[*by, f] for f in factors]
+    pair_sets = [[*by, factors[i], factors[j]] for i in range(k) for j in range(i + 1, k)]
     grouped = materialize(
-        cells.groupingSets(singles + pair_sets, *factors).agg(
+        cells.groupingSets(singles + pair_sets, *by, *factors).agg(
             F.sum("n").alias("n"), F.sum("sum_y").alias("sum_y"), F.grouping_id().alias("_gid")
         )
     )
 
     def gid(members: list[str]) -> int:
-        # grouping_id bit is 1 for each factor NOT in the set, first factor highest
+        # grouping_id bit is 1 for each column NOT in the set, first column
+        # highest; the by columns are in every set, so their bits are 0
         return sum(1 << (k - 1 - idx) for idx, f in enumerate(factors) if f not in members)
 
     levels = reduce(
         DataFrame.unionByName,
         [
             grouped.filter(F.col("_gid") == gid([f])).select(
-                F.lit(j + 1).alias("factor_no"), *level_columns(cells, f), "n", "sum_y"
+                *by, F.lit(j + 1).alias("factor_no"), *level_columns(cells, f), "n", "sum_y"
             )
             for j, f in enumerate(factors)
         ],
@@ -134,6 +156,7 @@ def factor_stats(df: DataFrame, target: str, factors: list[str]) -> FactorStats:
         DataFrame.unionByName,
         [
             grouped.filter(F.col("_gid") == gid([factors[i], factors[j]])).select(
+                *by,
                 F.lit(i + 1).alias("i"),
                 F.lit(j + 1).alias("j"),
                 *level_columns(cells, factors[i], "u"),
@@ -143,11 +166,15 @@ def factor_stats(df: DataFrame, target: str, factors: list[str]) -> FactorStats:
             for i in range(k)
             for j in range(i + 1, k)
         ],
-        cells.sparkSession.createDataFrame(
-            [], "i int, j int, u_text string, u_num double, v_text string, v_num double, n long"
+        grouped.limit(0).select(
+            *by,
+            F.lit(0).alias("i"),
+            F.lit(0).alias("j"),
+            *[F.lit(None).cast(t).alias(c) for c, t in (("u_text", "string"), ("u_num", "double"), ("v_text", "string"), ("v_num", "double"))],
+            F.col("n"),
         ),
     )
-    return FactorStats(tuple(factors), totals, materialize(levels), materialize(pairs))
+    return FactorStats(tuple(factors), by, totals, materialize(levels), materialize(pairs))
 
 
 @dataclass(frozen=True)
@@ -160,46 +187,41 @@ class Fitted:
     effects: DataFrame
 
 
-def _eq(a: str, b: str, columns) -> list[F.Column]:
-    return [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns]
-
-
-def _same_level(a: str, a_prefix: str, b: str, b_prefix: str = "level") -> F.Column:
-    return F.col(f"{a}.{a_prefix}_text").eqNullSafe(F.col(f"{b}.{b_prefix}_text")) & F.col(
-        f"{a}.{a_prefix}_num"
-    ).eqNullSafe(F.col(f"{b}.{b_prefix}_num"))
-
-
 def fit(stats: FactorStats, grid: DataFrame, lam: str = "lambda", n_factors: int | None = None) -> Fitted:
-    """Fit one model per row of ``grid``: its columns identify the model and
-    ``lam`` holds the penalty.  The effect table has the columns::
+    """Fit one model per row of ``grid``: its columns identify the model (and
+    must include the statistics' ``by`` columns) and ``lam`` holds the
+    penalty.  The effect table has the columns::
 
         <grid columns>, factor_no, factor, level_text, level_num, n, effect, mu
 
     Fails when the target has a NULL.  ``n_factors`` limits the fit to the
     leading factors."""
+    by = stats.by
     keys = tuple(grid.columns)
     k = len(stats.factors) if n_factors is None else n_factors
     mu = stats.totals.select(
+        *by,
         F.when(F.col("n_null") > 0, F.raise_error(F.lit("effect model: target has NULL values")))
         .otherwise(F.col("sum_y") / F.col("n"))
-        .alias("mu")
+        .alias("mu"),
     )
-    means = materialize(grid.crossJoin(F.broadcast(mu)))
+    means = materialize(_on(grid, mu, by))
     models = small(means)
 
     fitted: DataFrame | None = None
     for j in range(1, k + 1):
-        s = (
-            stats.levels.filter(F.col("factor_no") == j)
-            .crossJoin(models)
-            .withColumn("_s", F.col("sum_y") - F.col("n") * F.col("mu"))
+        lv = stats.levels.filter(F.col("factor_no") == j)
+        s = (lv.join(models, list(by)) if by else lv.crossJoin(models)).withColumn(
+            "_s", F.col("sum_y") - F.col("n") * F.col("mu")
         )
         if fitted is not None:
             # sum_u N_ij(u, v) * b_i(u) over the earlier factors i
             carried = (
                 stats.pairs.filter(F.col("j") == j).alias("p")
-                .join(fitted.alias("b"), (F.col("p.i") == F.col("b.factor_no")) & _same_level("p", "u", "b"))
+                .join(
+                    fitted.alias("b"),
+                    [F.col("p.i") == F.col("b.factor_no"), _same_level("p", "u", "b")] + _eq("p", "b", by),
+                )
                 .groupBy(*[F.col(f"b.{c}").alias(c) for c in keys], "p.v_text", "p.v_num")
                 .agg(F.sum(F.col("p.n") * F.col("b.effect")).alias("_c"))
             )
@@ -244,11 +266,13 @@ def evaluate(
 ) -> DataFrame:
     """Squared error of fitted models on the table behind ``stats``.
 
-    ``models`` has one row per model to score: the fit's key columns, the
+    ``models`` has one row per model to score: the fit's key columns and the
     number of leading factors the model uses.  ``offset``, an expression over
-    those columns and ``mu``, is added to every prediction.  A level the fit has no effect for
-    contributes 0.  Returns ``models`` with ``mu``, ``n``, ``sse`` and
-    ``rmse`` (NULL when the target has a NULL or there are no rows)."""
+    those columns and ``mu``, is added to every prediction.  A level the fit
+    has no effect for contributes 0.  Returns ``models`` with ``mu``, ``n``,
+    ``sse`` and ``rmse`` (NULL when the target has a NULL or there are no
+    rows)."""
+    by = stats.by
     keys = list(fitted.keys)
     ids = models.columns
     m = models.join(F.broadcast(fitted.means), keys).alias("m")
@@ -256,7 +280,10 @@ def evaluate(
 
     lin = (
         stats.levels.alias("l")
-        .join(eff.alias("e"), (F.col("l.factor_no") == F.col("e.factor_no")) & _same_level("l", "level", "e"))
+        .join(
+            eff.alias("e"),
+            [F.col("l.factor_no") == F.col("e.factor_no"), _same_level("l", "level", "e")] + _eq("l", "e", by),
+        )
         .join(m, _eq("e", "m", keys) + [F.col("e.factor_no") <= F.col(f"m.{n_factors}")])
         .groupBy(*[F.col(f"m.{c}").alias(c) for c in ids])
         .agg(
@@ -267,7 +294,10 @@ def evaluate(
     )
     cross = (
         stats.pairs.alias("p")
-        .join(eff.alias("ei"), (F.col("p.i") == F.col("ei.factor_no")) & _same_level("p", "u", "ei"))
+        .join(
+            eff.alias("ei"),
+            [F.col("p.i") == F.col("ei.factor_no"), _same_level("p", "u", "ei")] + _eq("p", "ei", by),
+        )
         .join(
             eff.alias("ej"),
             [F.col("p.j") == F.col("ej.factor_no"), _same_level("p", "v", "ej")] + _eq("ei", "ej", keys),
@@ -278,7 +308,7 @@ def evaluate(
     )
 
     t = stats.totals.select(
-        F.col("n").alias("_n"), F.col("n_null").alias("_nn"), F.col("sum_y").alias("_sy"), F.col("m2").alias("_m2")
+        *by, F.col("n").alias("_n"), F.col("n_null").alias("_nn"), F.col("sum_y").alias("_sy"), F.col("m2").alias("_m2")
     )
     off = F.coalesce(offset, F.lit(0.0)) if offset is not None else F.lit(0.0)
     mu = F.col("mu")
@@ -289,12 +319,12 @@ def evaluate(
     sse_off = sse - 2 * off * (e_tot - nb) + F.col("_n") * off * off
     ok = (F.col("_nn") == 0) & (F.col("_n") > 0)
     return (
-        m.crossJoin(F.broadcast(t))
+        _on(m, t, by, "left")
         .join(lin, ids, "left")
         .join(cross, ids, "left")
         .withColumn("_sse", F.greatest(sse_off, F.lit(0.0)))
         .select(
-            *models.columns,
+            *ids,
             "mu",
             F.col("_n").alias("n"),
             F.when(ok, F.col("_sse")).alias("sse"),

@@ -146,22 +146,14 @@ def best_model_pick(spark: SparkSession, root: str) -> DataFrame:
 
 def region_leaderboards(spark: SparkSession, root: str) -> DataFrame:
     """Both leaderboards for each regional and the global sales target, on
-    the one split stratified on North American sales."""
-    clean = clean_table(spark, root)
-    split = split_table(spark, root)
-    boards = []
-    for target in R.SALES_COLUMNS:
-        study = SalesStudy(clean, target=target, split=split)
-        for protocol in ("reference", "holdout"):
-            boards.append(
-                materialize(study.leaderboard(protocol)).select(
-                    F.lit(target).alias("target"), F.lit(protocol).alias("protocol"), "*"
-                )
-            )
-    out = boards[0]
-    for b in boards[1:]:
-        out = out.unionByName(b)
-    return rounded(out)
+    the one split stratified on North American sales.  The targets are
+    stacked, so all five share each scan and each small job."""
+    study = SalesStudy(clean_table(spark, root), target=R.SALES_COLUMNS, split=split_table(spark, root))
+    boards = [
+        materialize(study.leaderboard(protocol)).select("target", F.lit(protocol).alias("protocol"), "model_no", "method", "lambda", "rmse")
+        for protocol in ("reference", "holdout")
+    ]
+    return rounded(boards[0].unionByName(boards[1]))
 
 
 # -- DuckDB text of the same queries, fitted row by row, used as test oracles --
@@ -219,10 +211,10 @@ def _effects_select(tag: str, with_lambda: bool) -> str:
 _SPLIT_HEAD = f"WITH {CLEAN_RELEASES_SQL_CTE},\n{SPLIT_SQL_CTE}"
 _GRID = "(SELECT i AS g, i / 4 AS lam FROM range(41) t(i))"
 _RMSE_BY_PREFIX = "SELECT 1 AS k, g, r1 AS r FROM {t}r5 UNION ALL SELECT 2, g, r2 FROM {t}r5 UNION ALL SELECT 4, g, r4 FROM {t}r5 UNION ALL SELECT 5, g, r5 FROM {t}r5"
-def _sweep_sql(head: str) -> str:
+def _sweep_sql(head: str, y: str = R.TARGET) -> str:
     return f"""{head},
 sweep_rows AS (SELECT s.*, gr.g, gr.lam FROM split s, {_GRID} gr WHERE NOT s.is_test),
-{_chain_sql('sweep_rows', 's_')},
+{_chain_sql('sweep_rows', 's_', y)},
 curves AS (SELECT k, g, g / 4 AS lam, sqrt(avg(r * r)) AS rmse FROM ({_RMSE_BY_PREFIX.format(t='s_')}) GROUP BY k, g),
 best AS (SELECT k, min(rmse) AS m FROM curves WHERE rmse IS NOT NULL GROUP BY k),
 argmin AS (SELECT b.k, (SELECT min(c.lam) FROM curves c WHERE c.k = b.k AND c.rmse = b.m) AS lam, b.m AS min_rmse FROM best b)"""
@@ -248,10 +240,10 @@ test_curves AS (
 SELECT CAST(c.k AS INTEGER) AS n_factors, c.lam AS lambda, round(c.rmse, 6) AS train_rmse, round(t.rmse, 6) AS test_rmse
 FROM curves c JOIN test_curves t ON c.k = t.k AND c.g = t.g"""
 
-def _tuned_sql(head: str) -> str:
-    return f"""{_sweep_sql(head)},
+def _tuned_sql(head: str, y: str = R.TARGET) -> str:
+    return f"""{_sweep_sql(head, y)},
 tuned_rows AS (SELECT s.*, a.k AS g, coalesce(a.lam, 0) AS lam FROM split s, argmin a WHERE s.is_test),
-{_chain_sql('tuned_rows', 't_')},
+{_chain_sql('tuned_rows', 't_', y)},
 tuned AS (
   SELECT g AS k, sqrt(avg(r * r)) AS rmse FROM ({_RMSE_BY_PREFIX.format(t='t_')}) WHERE k = g GROUP BY g)"""
 
@@ -263,18 +255,18 @@ SELECT CAST(a.k AS INTEGER) AS n_factors, a.lam AS lambda, round(a.min_rmse, 6)
 FROM argmin a JOIN tuned t ON a.k = t.k"""
 
 _METHODS = "(VALUES " + ", ".join(f"({no}, '{m}', {k})" for no, m, k in MODELS) + ") AS mt(model_no, method, k)"
-def boards_sql(head: str) -> str:
-    """Common table expressions of both leaderboards over the tables ``head``
-    defines (it must end in a ``split`` expression)."""
-    return f"""{_tuned_sql(head)},
-mu_train AS (SELECT avg(NA_Sales) AS mu FROM split WHERE NOT is_test),
-m1 AS (SELECT sqrt(avg((s.NA_Sales - m.mu) * (s.NA_Sales - m.mu))) AS rmse FROM split s, mu_train m WHERE s.is_test),
+def boards_sql(head: str, y: str = R.TARGET) -> str:
+    """Common table expressions of both leaderboards of target ``y`` over the
+    tables ``head`` defines (it must end in a ``split`` expression)."""
+    return f"""{_tuned_sql(head, y)},
+mu_train AS (SELECT avg({y}) AS mu FROM split WHERE NOT is_test),
+m1 AS (SELECT sqrt(avg((s.{y} - m.mu) * (s.{y} - m.mu))) AS rmse FROM split s, mu_train m WHERE s.is_test),
 models AS (
   SELECT mt.model_no, mt.method, mt.k,
          CASE WHEN mt.model_no >= 4 THEN coalesce(a.lam, 0) WHEN mt.model_no > 1 THEN 0 END AS lam
   FROM {_METHODS} LEFT JOIN argmin a ON a.k = mt.k),
 fixed_rows AS (SELECT s.*, m.model_no AS g, m.lam FROM split s, models m WHERE s.is_test AND m.model_no IN (2, 3)),
-{_chain_sql('fixed_rows', 'f_')},
+{_chain_sql('fixed_rows', 'f_', y)},
 fixed AS (
   SELECT g AS model_no, sqrt(avg(e * e)) AS rmse FROM (
     SELECT x.g, CASE WHEN x.g = 2 THEN x.r1 ELSE x.r2 - m.mu END AS e FROM f_r5 x JOIN f_mu m ON x.g = m.g)
@@ -284,12 +276,12 @@ reference AS (
          WHEN m.model_no IN (2, 3) THEN f.rmse ELSE t.rmse END AS rmse
   FROM models m LEFT JOIN fixed f ON f.model_no = m.model_no LEFT JOIN tuned t ON t.k = m.k AND m.model_no >= 4),
 hold_rows AS (SELECT s.*, m.model_no AS g, coalesce(m.lam, 0) AS lam FROM split s, models m WHERE NOT s.is_test),
-{_chain_sql('hold_rows', 'h_')},
+{_chain_sql('hold_rows', 'h_', y)},
 hold_test AS (SELECT s.*, m.model_no AS g FROM split s, models m WHERE s.is_test),
 {_predict_sql('hold_pred', 'hold_test', 'h_')},
 holdout AS (
   SELECT m.model_no, m.method, m.lam, sqrt(avg(e * e)) AS rmse FROM (
-    SELECT g, NA_Sales - CASE mt.k WHEN 0 THEN p0 WHEN 1 THEN p1 WHEN 2 THEN p2 WHEN 4 THEN p4 ELSE p5 END AS e
+    SELECT g, {y} - CASE mt.k WHEN 0 THEN p0 WHEN 1 THEN p1 WHEN 2 THEN p2 WHEN 4 THEN p4 ELSE p5 END AS e
     FROM hold_pred JOIN models mt ON hold_pred.g = mt.model_no) x
   JOIN models m ON m.model_no = x.g GROUP BY m.model_no, m.method, m.lam)"""
 
@@ -359,3 +351,11 @@ m AS (SELECT avg(NA_Sales) AS mu FROM clean),
 bp AS (SELECT Platform, sum(NA_Sales - m.mu) / (count(*) + 1) AS b FROM clean, m GROUP BY Platform)
 SELECT c.Genre, count(*) AS n, round(sum(c.NA_Sales - m.mu - bp.b) / (count(*) + 1), 6) AS effect
 FROM clean c CROSS JOIN m JOIN bp ON c.Platform IS NOT DISTINCT FROM bp.Platform GROUP BY c.Genre"""
+
+REGION_LEADERBOARDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM ({boards_sql(_SPLIT_HEAD, t)}
+SELECT '{t}' AS target, '{protocol}' AS protocol, CAST(model_no AS INTEGER) AS model_no, method,
+       CAST(lam AS DOUBLE) AS lambda, round(rmse, 6) AS rmse FROM {protocol})"""
+    for t in R.SALES_COLUMNS
+    for protocol in ("reference", "holdout")
+)

@@ -61,29 +61,39 @@ def model_table(spark: SparkSession) -> DataFrame:
 
 
 class SalesStudy:
-    """Split, statistics, curves and leaderboards for one target.
+    """Split, statistics, curves and leaderboards for one or more targets.
 
     ``clean`` is the clean release table.  The split is stratified on
-    ``split_target`` (so several targets can share one split) and materialised
-    once; pass ``split`` to reuse one already made."""
+    ``split_target`` and materialised once; pass ``split`` to reuse one
+    already made.  With several ``targets`` the rows are stacked as
+    ``(target, y)`` and every statistic, fit and score is kept per target, so
+    all targets share the same scans and the same small jobs; results then
+    carry a ``target`` column."""
 
     def __init__(
         self,
         clean: DataFrame,
-        target: str = R.TARGET,
+        target: str | list[str] = R.TARGET,
         factors: list[str] = R.FACTORS,
         split_target: str = R.TARGET,
         key: str = R.KEY,
         split: DataFrame | None = None,
     ):
         self.spark = clean.sparkSession
-        self.target = target
+        self.targets = [target] if isinstance(target, str) else list(target)
+        self.target = self.targets[0]
         self.factors = list(factors)
         self._clean = clean
         self._split_target = split_target
         self._key = key
         self._given_split = split
 
+    def _out(self, df: DataFrame) -> DataFrame:
+        return df.drop("target") if len(self.targets) == 1 else df
+
+    def _targets(self) -> DataFrame:
+        return self.spark.createDataFrame([(t,) for t in self.targets], "target string")
+
     @cached_property
     def split(self) -> DataFrame:
         if self._given_split is not None:
@@ -91,6 +101,11 @@ class SalesStudy:
         clean = materialize(self._clean)
         return materialize(stratified_split(clean, self._split_target, self._key))
 
+    def _stacked(self, test: bool) -> DataFrame:
+        rows = self.split.filter(F.col(IS_TEST) if test else ~F.col(IS_TEST))
+        stack = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("y")) for t in self.targets])
+        return rows.select(*self.factors, F.inline(stack))
+
     @property
     def train(self) -> DataFrame:
         return self.split.filter(~F.col(IS_TEST))
@@ -101,63 +116,80 @@ class SalesStudy:
 
     @cached_property
     def train_stats(self) -> FactorStats:
-        return factor_stats(self.train, self.target, self.factors)
+        return factor_stats(self._stacked(test=False), "y", self.factors, by=["target"])
 
     @cached_property
     def test_stats(self) -> FactorStats:
-        return factor_stats(self.test, self.target, self.factors)
+        return factor_stats(self._stacked(test=True), "y", self.factors, by=["target"])
 
     # -- penalty sweep on the training rows --------------------------------
 
+    def _grid(self) -> DataFrame:
+        return self._targets().crossJoin(lambda_grid(self.spark))
+
     @cached_property
     def sweep_fit(self) -> Fitted:
-        return fit(self.train_stats, lambda_grid(self.spark))
+        return fit(self.train_stats, self._grid())
 
     def _sweep_models(self) -> DataFrame:
-        return lambda_grid(self.spark).crossJoin(prefix_table(self.spark))
+        return self._grid().crossJoin(prefix_table(self.spark))
 
     @cached_property
+    def _curves(self) -> DataFrame:
+        scored = evaluate(self.sweep_fit, self.train_stats, self._sweep_models())
+        return materialize(scored.select("target", "n_factors", "lambda", "rmse"))
+
+    @property
     def sweep_curves(self) -> DataFrame:
         """n_factors, lambda, rmse: training error at every penalty."""
-        scored = evaluate(self.sweep_fit, self.train_stats, self._sweep_models())
-        return materialize(scored.select("n_factors", "lambda", "rmse"))
+        return self._out(self._curves)
 
     def holdout_curves(self) -> DataFrame:
         """n_factors, lambda, train_rmse, test_rmse of training-row fits."""
         test = evaluate(self.sweep_fit, self.test_stats, self._sweep_models())
-        return self.sweep_curves.join(test.select("n_factors", "lambda", F.col("rmse").alias("test_rmse")), ["n_factors", "lambda"]).select(
-            "n_factors", "lambda", F.col("rmse").alias("train_rmse"), "test_rmse"
+        joined = self._curves.join(
+            test.select("target", "n_factors", "lambda", F.col("rmse").alias("test_rmse")),
+            ["target", "n_factors", "lambda"],
         )
+        return self._out(joined.select("target", "n_factors", "lambda", F.col("rmse").alias("train_rmse"), "test_rmse"))
 
     @cached_property
-    def sweep_argmin(self) -> DataFrame:
-        """Per factor list: the smallest training RMSE and the first penalty
-        reaching it, compared at full precision; NULL errors never win."""
+    def _argmin(self) -> DataFrame:
         best = (
-            self.sweep_curves.filter(F.col("rmse").isNotNull())
-            .groupBy("n_factors")
+            self._curves.filter(F.col("rmse").isNotNull())
+            .groupBy("target", "n_factors")
             .agg(
                 F.min_by("lambda", F.struct("rmse", "lambda")).alias("lambda"),
                 F.min("rmse").alias("min_rmse"),
             )
         )
-        return materialize(prefix_table(self.spark).join(best, "n_factors", "left"))
+        slots = self._targets().crossJoin(prefix_table(self.spark))
+        return materialize(slots.join(best, ["target", "n_factors"], "left"))
+
+    @property
+    def sweep_argmin(self) -> DataFrame:
+        """Per factor list: the smallest training RMSE and the first penalty
+        reaching it, compared at full precision; NULL errors never win."""
+        return self._out(self._argmin)
 
     # -- tuned refits ------------------------------------------------------
 
     def tuned_by_prefix(self) -> DataFrame:
         """Penalty tuned on training rows; refit and scored on the test rows
         themselves, as the reference protocol does."""
-        grid = self.sweep_argmin.select("n_factors", F.coalesce("lambda", F.lit(0.0)).alias("lambda"))
+        grid = self._argmin.select("target", "n_factors", F.coalesce("lambda", F.lit(0.0)).alias("lambda"))
         fitted = fit(self.test_stats, grid)
         scored = evaluate(fitted, self.test_stats, grid)
-        return self.sweep_argmin.join(scored.select("n_factors", F.col("rmse").alias("test_rmse")), "n_factors").select(
-            "n_factors", "lambda", F.col("min_rmse").alias("train_rmse"), "test_rmse"
-        )
+        out = self._argmin.join(scored.select("target", "n_factors", F.col("rmse").alias("test_rmse")), ["target", "n_factors"])
+        return self._out(out.select("target", "n_factors", "lambda", F.col("min_rmse").alias("train_rmse"), "test_rmse"))
 
     def _model_grid(self) -> DataFrame:
-        tuned = self.sweep_argmin.select(F.col("n_factors").alias("_k"), F.col("lambda").alias("_tuned"))
-        return model_table(self.spark).join(F.broadcast(tuned), F.col("n_factors") == F.col("_k"), "left").select(
+        tuned = self._argmin.select("target", F.col("n_factors").alias("_k"), F.col("lambda").alias("_tuned"))
+        models = self._targets().crossJoin(model_table(self.spark))
+        return models.join(
+            F.broadcast(tuned), [models["target"] == tuned["target"], F.col("n_factors") == F.col("_k")], "left"
+        ).select(
+            models["target"],
             "model_no",
             "method",
             "n_factors",
@@ -169,8 +201,10 @@ class SalesStudy:
     def leaderboard(self, protocol: str = "holdout") -> DataFrame:
         """model_no, method, lambda, rmse for the seven models."""
         models = materialize(self._model_grid())
-        scoring = models.select("model_no", F.coalesce("lambda", F.lit(0.0)).alias("lambda"), "n_factors")
-        grid = scoring.select("model_no", "lambda")
+        scoring = models.select(
+            "target", "model_no", F.coalesce("lambda", F.lit(0.0)).alias("lambda"), "n_factors"
+        )
+        grid = scoring.select("target", "model_no", "lambda")
         on_train = fit(self.train_stats, grid)
         if protocol == "holdout":
             scored = evaluate(on_train, self.test_stats, scoring)
@@ -186,9 +220,8 @@ class SalesStudy:
             scored = baseline.unionByName(in_sample)
         else:
             raise ValueError(f"unknown protocol {protocol!r}")
-        return models.join(scored.select("model_no", "rmse"), "model_no").select(
-            "model_no", "method", "lambda", "rmse"
-        )
+        board = models.join(scored.select("target", "model_no", "rmse"), ["target", "model_no"])
+        return self._out(board.select("target", "model_no", "method", "lambda", "rmse"))
 
 
 def best_model(leaderboard: DataFrame) -> DataFrame:
