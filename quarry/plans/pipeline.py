@@ -39,6 +39,7 @@ class StudyRun:
     def __init__(self, spark: SparkSession, root: str, out: str):
         self.spark, self.root, self.out = spark, root, out
         self.log = f"{out}/_stages"
+        self._shared: SalesStudy | None = None
 
     def finished(self) -> dict[str, str]:
         """Stage name -> folder of its committed table."""
@@ -75,8 +76,14 @@ class StudyRun:
             return histogram_table(train)
         if stage == "train_correlations":
             return correlation_table(train)
-        protocol = stage.removeprefix("leaderboard_")
-        return SalesStudy(clean, split=materialize(rows)).leaderboard(protocol)
+        return self._study(clean, rows).leaderboard(stage.removeprefix("leaderboard_"))
+
+    def _study(self, clean: DataFrame, rows: DataFrame) -> SalesStudy:
+        """One study serves both leaderboard stages of a run, so their shared
+        split statistics and penalty sweep are computed once."""
+        if self._shared is None:
+            self._shared = SalesStudy(clean, split=materialize(rows))
+        return self._shared
 
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the unfinished stages; ``stop_after`` ends the run early after

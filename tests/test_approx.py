@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.plans import profiling
 from quarry.plans.tables import clean_table

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from quarry.functions.coerce import parse_decimal, round_half_even, sales_tier, tier_label
 

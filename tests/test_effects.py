@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.effects import evaluate, factor_stats, fit, predict
-from quarry.plans.study import lambda_grid
+
 
 FACTORS = ["Platform", "Genre", "Critic_Score", "User_Score", "Year_of_Release"]
 
