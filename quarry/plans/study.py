@@ -205,7 +205,9 @@ class SalesStudy:
             "target", "model_no", F.coalesce("lambda", F.lit(0.0)).alias("lambda"), "n_factors"
         )
         grid = scoring.select("target", "model_no", "lambda")
-        on_train = fit(self.train_stats, grid)
+        # every penalty used here is on the sweep grid, so the training-row fits
+        # are rows of the sweep fit
+        on_train = self.sweep_fit
         if protocol == "holdout":
             scored = evaluate(on_train, self.test_stats, scoring)
         elif protocol == "reference":
