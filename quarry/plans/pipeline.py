@@ -40,6 +40,7 @@ class StudyRun:
         self.spark, self.root, self.out = spark, root, out
         self.log = f"{out}/_stages"
         self._shared: SalesStudy | None = None
+        self._done: dict[str, str] = {}
 
     def finished(self) -> dict[str, str]:
         """Stage name -> folder of its committed table."""
@@ -52,7 +53,9 @@ class StudyRun:
         return {r["stage"]: r["path"] for r in rows}
 
     def table(self, stage: str) -> DataFrame:
-        return self.spark.read.parquet(self.finished()[stage])
+        if stage not in self._done:
+            self._done = self.finished()
+        return self.spark.read.parquet(self._done[stage])
 
     def _split_rows(self) -> DataFrame:
         split = self.table("train_test_split")
@@ -88,7 +91,7 @@ class StudyRun:
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the unfinished stages; ``stop_after`` ends the run early after
         the named stage (used to rehearse a restart)."""
-        done = self.finished()
+        done = self._done = self.finished()
         for stage in STAGES:
             if stage not in done:
                 path = f"{self.out}/{stage}/{uuid.uuid4().hex}"
