@@ -359,3 +359,10 @@ SELECT '{t}' AS target, '{protocol}' AS protocol, CAST(model_no AS INTEGER) AS m
     for t in R.SALES_COLUMNS
     for protocol in ("reference", "holdout")
 )
+
+# The tuned five-factor model on the training rows, as the model table stores it.
+EFFECTS_MODEL_EXPORT_SQL = f"""{_SWEEP},
+fit_rows AS (SELECT s.*, 1 AS g, coalesce(a.lam, 0) AS lam FROM split s, argmin a WHERE NOT s.is_test AND a.k = 5),
+{_chain_sql('fit_rows', 'x_')}
+SELECT * EXCLUDE ("lambda"), "lambda" FROM (
+{_effects_select('x_', with_lambda=True)})"""
