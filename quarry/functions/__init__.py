@@ -1,0 +1 @@
+"""Column expressions: coercion, rounding, tiers, strict aggregates, quantiles."""

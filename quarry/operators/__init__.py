@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, splitting, ordering, profiles, effect models, corrections."""

@@ -1,0 +1 @@
+"""Readers for the release tables and release CSV files."""
