@@ -65,34 +65,62 @@ def correction_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*/*.parquet")
 
 
-def merge_stream(spark: SparkSession, landing: str, schema, out: str, on_batch=None) -> None:
+def merge_stream(
+    spark: SparkSession,
+    landing: str,
+    schema,
+    out: str,
+    on_batch=None,
+    base_state: DataFrame | None = None,
+    compact_every: int = 16,
+) -> None:
     """Fold every landed correction batch into register logs under
-    ``out/log/batch=<id>``; ``on_batch(spark, out, batch_id)`` runs after each."""
+    ``out/log/batch_id=<id>``; ``on_batch(spark, out, batch_id)`` runs after
+    each.  With ``base_state``, every ``compact_every`` batches the base and
+    the logs so far are folded into ``out/compacted/upto=<id>``, so reading
+    the current state never combines more than ``compact_every`` logs."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         correction_registers(batch).write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
+        if base_state is not None and (batch_id + 1) % compact_every == 0:
+            folded = current_state(batch.sparkSession, base_state, out, upto=batch_id)
+            folded.write.mode("overwrite").parquet(f"{out}/compacted/upto={batch_id}")
         if on_batch is not None:
             on_batch(batch.sparkSession, out, batch_id)
 
     _run(correction_stream(spark, landing, schema), handle, f"{out}/checkpoint")
 
 
+def _latest_compaction(spark: SparkSession, out: str, upto: int | None) -> int | None:
+    versions = _batches(spark, f"{out}/compacted")
+    if versions is None:
+        return None
+    if upto is not None:
+        versions = versions.filter(F.col("upto") <= upto)
+    return versions.agg(F.max("upto")).first()[0]  # one row
+
+
 def current_state(
     spark: SparkSession, base_state: DataFrame, out: str, upto: int | None = None, keys: DataFrame | None = None
 ) -> DataFrame:
-    """Base registers combined with the logged batches (up to ``upto``),
-    optionally only for the keys in ``keys``."""
+    """Registers after the logged batches up to ``upto`` (all when None):
+    the latest compaction at or below ``upto`` (else the base) combined with
+    the logs after it, optionally only for the keys in ``keys``."""
+    since = _latest_compaction(spark, out, upto)
+    start = base_state if since is None else spark.read.parquet(f"{out}/compacted/upto={since}")
     logs = _batches(spark, f"{out}/log")
     if keys is not None:
         keys = small(materialize(keys.select(R.KEY).distinct()))
-        base_state = base_state.join(keys, R.KEY, "left_semi")
+        start = start.join(keys, R.KEY, "left_semi")
     if logs is None:
-        return K.combine(base_state, R.KEY)
+        return K.combine(start, R.KEY)
     if upto is not None:
         logs = logs.filter(F.col("batch_id") <= upto)
+    if since is not None:
+        logs = logs.filter(F.col("batch_id") > since)
     if keys is not None:
         logs = logs.join(keys, R.KEY, "left_semi")
-    return K.combine(base_state.unionByName(logs.drop("batch_id"), allowMissingColumns=True), R.KEY)
+    return K.combine(start.unionByName(logs.drop("batch_id"), allowMissingColumns=True), R.KEY)
 
 
 def corrected_releases(
