@@ -41,8 +41,3 @@ def approx_quantiles(c: str | Column, probs: list[float], rank_error: float) ->
     needed accuracy keeps the bound with room to spare."""
     accuracy = int(round(10.0 / rank_error))
     return F.percentile_approx(_col(c), [float(p) for p in probs], accuracy)
-
-
-def round6(c: str | Column) -> Column:
-    """Round a computed double to 6 decimals for reporting."""
-    return F.round(_col(c), 6)

@@ -60,8 +60,3 @@ def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     limit the table is returned unchanged and the optimizer picks a shuffle
     join."""
     return F.broadcast(df) if df.count() <= limit else df
-
-
-def scalar_row(df: DataFrame) -> DataFrame:
-    """Broadcast a table known to hold exactly one row (a global aggregate)."""
-    return F.broadcast(df)
