@@ -123,7 +123,7 @@ def tuned_lambda_by_prefix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaderboard_reference(spark: SparkSession, root: str) -> DataFrame:
-    """Seven-model comparison under the original protocol; writes the table."""
+    """Seven-model comparison under the study's own protocol; writes the table."""
     board = _study(spark, root).leaderboard("reference")
     return rounded(write_table(board, output_dir(spark, "leaderboard_reference")))
 

@@ -9,7 +9,7 @@ Two protocols are offered:
 
 * ``holdout`` (the one to trust): every model is fitted on the training rows
   and scored on the test rows.
-* ``reference`` reproduces the original analysis: the mean-only model is a
+* ``reference`` follows the study's own protocol: the mean-only model is a
   holdout estimate, the effect models are fitted on the test rows they are
   scored on (penalties tuned on the training rows), and the unregularized
   platform + genre model adds the mean to its predictions a second time.
