@@ -2,13 +2,14 @@
 tables are materialised and joined.
 
 Everything that must survive the loss of an executor is written under the
-checkpoint directory the cluster configures (``spark.checkpoint.dir``).  The
-library never invents its own location: jobs and tests that run without that
-setting call :func:`ensure_checkpoint_dir` with a folder of their choice.
+checkpoint directory the cluster configures (``spark.checkpoint.dir``).  On a
+cluster the library never invents its own location; only a single-machine
+session without the setting gets a temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,25 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint directory, setting ``fallback`` only if
-    the session has none."""
+    """Return the session's checkpoint directory.
+
+    When the session has none, ``fallback`` is used; without one, a
+    single-machine (``local``) session gets a fresh temporary folder, and a
+    cluster session is refused, since only a folder every executor can reach
+    will do there."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured or fallback:
-        sc.setCheckpointDir(configured or fallback)
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-    )
+    chosen = sc.getConf().get("spark.checkpoint.dir", None) or fallback
+    if chosen is None and sc.master.startswith("local"):
+        chosen = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    if chosen is None:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+        )
+    sc.setCheckpointDir(chosen)
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
