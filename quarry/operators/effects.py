@@ -34,6 +34,7 @@ small jobs, so several targets cost one scan of the facts.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -44,6 +45,7 @@ from pyspark.sql.types import NumericType, StringType
 from quarry.functions.stats import strict_rmse
 from quarry.session import materialize, small
 
+ROWS_PER_PARTITION = 1_000_000
 LEVEL_TEXT = "level_text"
 LEVEL_NUM = "level_num"
 LEVEL = [LEVEL_TEXT, LEVEL_NUM]
@@ -174,7 +176,11 @@ def factor_stats(df: DataFrame, target: str, factors: list[str], by: list[str] |
             F.col("n"),
         ),
     )
-    return FactorStats(tuple(factors), by, totals, materialize(levels), materialize(pairs))
+    # both tables are bounded by level counts, not rows; about a million rows
+    # per partition keeps the many small joins of a fit from spreading over
+    # needless tasks
+    parts = max(1, math.ceil(grouped.count() / ROWS_PER_PARTITION))
+    return FactorStats(tuple(factors), by, totals, materialize(levels.coalesce(parts)), materialize(pairs.coalesce(parts)))
 
 
 @dataclass(frozen=True)
