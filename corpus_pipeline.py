@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, hash_ring, source_mix, toxicity
 from quarry.llm.near_duplicates import drop_near_duplicates
-from quarry.llm.queries import SHARDS, table
+from quarry.llm.queries import SHARDS, table, toxicity_sample
 from quarry.session import work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones, does not
     find toxic."""
-    marks = table(spark, folder, "labels").filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = docs.select("doc_id", "text").join(marks, "doc_id")
+    sample = toxicity_sample(docs, table(spark, folder, "labels"))
     scored = toxicity.score_toxicity(docs, sample, keep=docs.columns)
     return scored.filter("toxicity < 0.5").select(docs.columns)
 

@@ -22,11 +22,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from quarry.llm.samples import labelled_sample
+from quarry.llm.samples import fetch
 from quarry.llm.texts import map_texts, mix
 
 DIMENSIONS = 512
-# Sample texts of each language at most, about.
+# Sample texts of each language that are enough, about.
 SAMPLE = 1500
 UNKNOWN = "und"
 RESULTS = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
@@ -92,12 +92,10 @@ def _scorer(held: Broadcast, text: str) -> Callable:
     return score
 
 
-def identify(
-    docs: DataFrame, sample: DataFrame, keep: list[str], text: str = "text", language: str = "lang", per_language: int = SAMPLE
-) -> DataFrame:
+def identify(docs: DataFrame, sample: DataFrame, keep: list[str], text: str = "text", language: str = "lang") -> DataFrame:
     """Columns ``keep`` of every document with ``lang_pred`` and ``score``, the
     cosine with the language's prototype.  ``sample`` has the texts and
-    languages to learn from; about ``per_language`` of each are used."""
-    learnt = learn(labelled_sample(sample, language, text, per_language))
+    languages to learn from, ``SAMPLE`` of each or so; it is read as a whole."""
+    learnt = learn(fetch(sample, text, language))
     held = docs.sparkSession.sparkContext.broadcast(learnt)
     return map_texts(docs, text, keep, RESULTS, functools.partial(_scorer, held, text))

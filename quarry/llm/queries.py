@@ -12,7 +12,8 @@ from quarry.llm import decontamination, hash_ring, language_profiles, source_mix
 from quarry.llm.line_index import LineIndex
 from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.repeated_passages import remove_repeated_passages
-from quarry.llm.samples import held_out
+from quarry.llm.repeated_strings import remove_repeated_strings
+from quarry.llm.samples import draw, held_out
 from quarry.session import materialize
 
 SHARDS = 24
@@ -80,21 +81,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     kept apart from learning."""
     docs = table(spark, folder, "documents")
     apart = held_out("doc_id", 3, 1)
-    found = language_profiles.identify(docs, docs.filter(~apart), keep=["doc_id"])
+    sample = draw(docs.filter(~apart), "lang", "doc_id", language_profiles.SAMPLE)
+    found = language_profiles.identify(docs, sample, keep=["doc_id"])
     return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with ``toxic`` labels, without the fifth held out from learning."""
+def toxicity_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with ``toxic`` labels to learn from, a bounded number of each."""
     marks = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").filter(~held_out("doc_id", 5, 0)).join(marks, "doc_id")
+    chosen = draw(marks, "toxic", "doc_id", toxicity.SAMPLE)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic.  A fifth of them, marked ``held_out``,
     is kept apart from learning."""
     docs = table(spark, folder, "documents")
-    sample = labelled_documents(docs, table(spark, folder, "labels"))
+    labels = table(spark, folder, "labels").filter(~held_out("doc_id", 5, 0))
+    sample = toxicity_sample(docs, labels)
     found = toxicity.score_toxicity(docs, sample, keep=["doc_id"])
     return found.select(
         "doc_id",
@@ -129,3 +133,10 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     found = remove_repeated_passages(table(spark, folder, "documents"))
     kept = F.sha2(F.col("kept").cast("binary"), 256)
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes or more that
+    occur more than once."""
+    found = remove_repeated_strings(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -15,7 +15,7 @@ empty bag.  With no labelled document, or only one class, all scores are 0."""
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from quarry.llm.samples import labelled_sample
+from quarry.llm.samples import fetch
 from quarry.llm.texts import FOLDED_CODES, SPACE, map_texts, spans, utf8, words
 
 ROWS = 1 << 22
 DIMENSIONS = 4
 RUNS = (4, 5, 6)
-# Sample texts of each class at most, about.
+# Sample texts of each class that are enough, about.
 SAMPLE = 1500
 STEPS = 100
 # Least chi-squared value of a run that stays in the table.
@@ -54,22 +54,33 @@ def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(owners)
 
 
+def counted(sample: list[tuple[str, int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Text, table row and number of runs, for a few texts at a time."""
+    for at in range(0, len(sample), 50):
+        row, owner = bags(pa.array([text for text, _ in sample[at : at + 50]], pa.large_string()))
+        pair, count = np.unique(owner.astype(np.int64) * ROWS + row, return_counts=True)
+        yield pair // ROWS + at, pair % ROWS, count
+
+
 def train(sample: list[tuple[str, int]], seed: int = 1) -> tuple[np.ndarray, float]:
     """The trained model as one number for each row of the table, and a bias."""
     toxic = np.array([label for _, label in sample], np.float32)
     if len(set(toxic.tolist())) < 2:
         return np.zeros(ROWS, np.float32), -np.inf
-    row, owner = bags(pa.array([text for text, _ in sample], pa.large_string()))
-    pair, count = np.unique(owner.astype(np.int64) * ROWS + row, return_counts=True)
-    owner, row = pair // ROWS, pair % ROWS
     # Only rows that tell the classes apart stay in the bags, by a chi-squared
     # test of the number of texts of each class that have them.
-    texts, of_class = len(sample), toxic.sum()
-    having, with_class = np.bincount(row, minlength=ROWS), np.bincount(row, toxic[owner], ROWS)
-    spread = having * (texts - having) * of_class * (texts - of_class)
-    strength = texts * (texts * with_class - having * of_class) ** 2 / np.maximum(spread, 1)
-    telling = (strength > LEAST_STRENGTH)[row]
-    owner, row, count = owner[telling], row[telling], count[telling]
+    texts, of_class = len(sample), toxic.sum(dtype=float)
+    having, with_class = np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)
+    for owner, row, _ in counted(sample):
+        np.add.at(having, row, 1)
+        np.add.at(with_class, row, toxic[owner])
+    had = np.flatnonzero(having > 1)
+    n, m = having[had].astype(float), with_class[had]
+    spread = n * (texts - n) * of_class * (texts - of_class)
+    telling = np.zeros(ROWS, bool)
+    telling[had] = texts * (texts * m - n * of_class) ** 2 > LEAST_STRENGTH * spread
+    parts = [tuple(x[telling[row]] for x in (owner, row, count)) for owner, row, count in counted(sample)]
+    owner, row, count = (np.concatenate(x) for x in zip(*parts))
     weight = (count / np.maximum(np.bincount(owner, count, texts), 1)[owner]).astype(np.float32)
     used, row = np.unique(row, return_inverse=True)
 
@@ -114,12 +125,10 @@ def _scorer(held: Broadcast, text: str) -> Callable:
     return lambda batch: [pa.array(scores(held.value, batch.column(text)))]
 
 
-def score_toxicity(
-    docs: DataFrame, sample: DataFrame, keep: list[str], text: str = "text", label: str = "toxic", per_class: int = SAMPLE
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, sample: DataFrame, keep: list[str], text: str = "text", label: str = "toxic") -> DataFrame:
     """Columns ``keep`` of every document with ``toxicity``, the probability of
-    label 1.  ``sample`` has texts with labels 0 and 1; about ``per_class`` of
-    each are used."""
-    model = train(labelled_sample(sample, label, text, per_class))
+    label 1.  ``sample`` has texts with labels 0 and 1, ``SAMPLE`` of each or so;
+    it is read as a whole."""
+    model = train(fetch(sample, text, label))
     held = docs.sparkSession.sparkContext.broadcast(model)
     return map_texts(docs, text, keep, RESULTS, functools.partial(_scorer, held, text))
