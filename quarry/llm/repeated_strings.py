@@ -10,10 +10,10 @@ else, in the same document or another.  All occurrences go.
 2. Merging.  One copy of each remaining passage goes to a task with all others of
    the same anchor.  There the passages form two shards.  Each shard's suffixes
    are sorted once and give its Burrows-Wheeler transform.  The two transforms
-   are merged by refining their interleaving: after ``k`` rounds it is right by
-   the first ``k`` bytes, and the blocks of the merged order hold the suffixes
-   with a common prefix of ``k`` bytes.  Blocks of two or more after ``WINDOW``
-   rounds are the repeated strings.  No suffixes are sorted again.
+   are merged by refining their interleaving: each round makes it
+   right by two more bytes, and the blocks of the merged order hold the suffixes
+   with a common prefix of that length.  Blocks of two or more at ``WINDOW``
+   bytes are the repeated strings.  No suffixes are sorted again.
 3. The covered bytes are cut out.
 
 Passages are compared by 64-bit fingerprints, windows by their bytes.  Long lists
@@ -90,7 +90,7 @@ def bodies(batches):
 
 
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes of the strings and the symbols before them.
+    """Sorted suffixes of the strings and the two symbols before each.
 
     Symbol 0 ends a string and is smaller than any byte; ends are in the order
     of their strings."""
@@ -112,29 +112,32 @@ def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new) - 1
         reach *= 2
-    return order, np.roll(ended, 1)[order].astype(np.uint16)
+    pairs = np.roll(ended, 2) << 8 | np.roll(ended, 1)  # UTF-8 has no byte above 0xF4
+    return order, pairs[order].astype(np.uint16)
 
 
-def merge(shards: list[tuple[np.ndarray, np.ndarray]], strings: list[int], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave two transforms by the first ``depth`` symbols.
+def merge(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave two transforms by the first ``depth`` symbols, two a round.
 
     Returns the shard of every suffix in merged order, and its block; suffixes
     of a block have their first ``depth`` symbols in common."""
     (_, one), (_, two) = shards
     from_two = np.repeat([False, True], [len(one), len(two)])
     block = np.zeros(len(from_two), np.int32)
-    ends = sum(strings)
     symbols = np.empty(len(from_two), np.uint16)
-    for _ in range(depth):
-        symbols[~from_two], symbols[from_two] = one, two
+    for _ in range(0, depth, 2):
+        symbols[np.flatnonzero(~from_two)], symbols[np.flatnonzero(from_two)] = one, two
         order = np.argsort(symbols, kind="stable")
-        from_two, sorted_symbols, before = from_two[order], symbols[order], block[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (sorted_symbols[1:] != sorted_symbols[:-1]) | (before[1:] != before[:-1])
-        # Ends of strings stand in the order of their shards, each for itself.
-        from_two[:ends] = np.repeat([False, True], strings)
-        new[: ends + 1] = True
-        block = np.cumsum(new, dtype=np.int32)
+        from_two, symbols, before = from_two[order], symbols[order], block[order]
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = (symbols[1:] != symbols[:-1]) | (before[1:] != before[:-1])
+        # Suffixes that end here stand in the order of their shards, each for
+        # itself.
+        first, second = symbols >> 8, symbols & 0xFF
+        ended = np.flatnonzero((first == 0) | (second == 0))
+        from_two[ended] = from_two[ended][np.lexsort((from_two[ended], first[ended]))]
+        new[ended] = new[ended + 1] = True
+        block = np.cumsum(new[:-1], dtype=np.int32)
     return from_two, block
 
 
@@ -144,7 +147,7 @@ def repeated(table: pa.Table) -> pa.Table:
     half = (len(strings) + 1) // 2
     parts = [strings[:half], strings[half:] or [b""]]
     shards = [transform(part) for part in parts]
-    from_two, block = merge(shards, [len(p) for p in parts], WINDOW)
+    from_two, block = merge(shards, WINDOW)
     many = np.bincount(block)[block] > 1
     size = len(shards[0][0])
     twice = np.zeros(len(block), bool)
