@@ -14,8 +14,11 @@ or in another batch than its copy, counts once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quarry.operators import corrections as K
 from quarry.plans.feed import clean_from_state, correction_registers
@@ -24,16 +27,21 @@ from quarry.sources import csv_files as C
 from quarry.sources import releases as R
 
 
+# Spark's file streams skip files much older than the newest one they have seen.
+# Files may land late or keep an old date, so none is ever too old here.
+ANY_AGE = "36500d"
+
+
 def land_in_chunks(df: DataFrame, folder: str, order: str, chunks: int, first: int = 0, last: int | None = None) -> None:
     """Write ``df`` into ``folder`` as numbered chunk folders in ``order``,
     chunk ``first`` to ``last``, one write per chunk so they land one after
-    another.  Chunks are equal slices of the ``order`` range."""
+    another.  Chunks are equal slices of the ``order`` range; rows without a
+    value come first."""
     o = F.col(order)
     num = F.unix_micros(o) if dict(df.dtypes)[order].startswith("timestamp") else o.cast("double")
     rng = df.agg(F.min(num).alias("lo"), F.max(num).alias("hi"))
-    slot = F.least(
-        F.floor((num - F.col("lo")) * chunks / (F.col("hi") - F.col("lo") + 1)), F.lit(chunks - 1)
-    ).cast("int")
+    place = F.floor((num - F.col("lo")) * chunks / (F.col("hi") - F.col("lo") + 1))
+    slot = F.coalesce(F.when(place < chunks, place).when(place >= chunks, chunks - 1), F.lit(0)).cast("int")
     tagged = df.crossJoin(F.broadcast(rng)).withColumn("_chunk", slot).drop("lo", "hi")
     for k in range(first, chunks if last is None else last + 1):
         tagged.filter(F.col("_chunk") == k).drop("_chunk").write.mode("overwrite").parquet(f"{folder}/chunk={k:05d}")
@@ -48,6 +56,10 @@ def _batches(spark: SparkSession, folder: str) -> DataFrame | None:
         raise
 
 
+def _arrivals(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", 1).option("maxFileAge", ANY_AGE)
+
+
 def _run(stream: DataFrame, handle, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -62,7 +74,7 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
 
 
 def correction_stream(spark: SparkSession, landing: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*/*.parquet")
+    return _arrivals(spark).schema(schema).parquet(f"{landing}/*/*.parquet")
 
 
 def merge_stream(
@@ -77,27 +89,33 @@ def merge_stream(
     """Fold every landed correction batch into register logs under
     ``out/log/batch_id=<id>``; ``on_batch(spark, out, batch_id)`` runs after
     each.  With ``base_state``, every ``compact_every`` batches the base and
-    the logs so far are folded into ``out/compacted/upto=<id>``, so reading
-    the current state never combines more than ``compact_every`` logs."""
+    the logs so far are folded into a new folder under ``out/compacted``, so
+    reading the current state never combines more than ``compact_every`` logs.
+    The folder is listed in ``out/compactions`` once it is complete; one that a
+    stop left unfinished is never listed and never read."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         correction_registers(batch).write.mode("overwrite").parquet(f"{out}/log/batch_id={batch_id}")
         if base_state is not None and (batch_id + 1) % compact_every == 0:
             folded = current_state(batch.sparkSession, base_state, out, upto=batch_id)
-            folded.write.mode("overwrite").parquet(f"{out}/compacted/upto={batch_id}")
+            path = f"{out}/compacted/{uuid.uuid4().hex}"
+            folded.write.parquet(path)
+            listed = batch.sparkSession.createDataFrame([(batch_id, path)], "upto long, path string")
+            listed.write.mode("append").parquet(f"{out}/compactions")
         if on_batch is not None:
             on_batch(batch.sparkSession, out, batch_id)
 
     _run(correction_stream(spark, landing, schema), handle, f"{out}/checkpoint")
 
 
-def _latest_compaction(spark: SparkSession, out: str, upto: int | None) -> int | None:
-    versions = _batches(spark, f"{out}/compacted")
-    if versions is None:
-        return None
+def _latest_compaction(spark: SparkSession, out: str, upto: int | None) -> tuple[int | None, str | None]:
+    """The last batch in the latest complete compaction, and its folder."""
+    listed = _batches(spark, f"{out}/compactions")
+    if listed is None:
+        return None, None
     if upto is not None:
-        versions = versions.filter(F.col("upto") <= upto)
-    return versions.agg(F.max("upto")).first()[0]  # one row
+        listed = listed.filter(F.col("upto") <= upto)
+    return tuple(listed.agg(F.max("upto"), F.max_by("path", F.struct("upto", "path"))).first())  # one row
 
 
 def current_state(
@@ -106,8 +124,8 @@ def current_state(
     """Registers after the logged batches up to ``upto`` (all when None):
     the latest compaction at or below ``upto`` (else the base) combined with
     the logs after it, optionally only for the keys in ``keys``."""
-    since = _latest_compaction(spark, out, upto)
-    start = base_state if since is None else spark.read.parquet(f"{out}/compacted/upto={since}")
+    since, path = _latest_compaction(spark, out, upto)
+    start = base_state if since is None else spark.read.parquet(path)
     logs = _batches(spark, f"{out}/log")
     if keys is not None:
         keys = small(materialize(keys.select(R.KEY).distinct()))
@@ -152,8 +170,8 @@ def platform_totals_stream(spark: SparkSession, landing: str, schema, out: str)
     the totals in its checkpointed state store; every batch writes the
     updated totals."""
     rows = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        _arrivals(spark)
+        .schema(schema)
         .parquet(f"{landing}/*/*.parquet")
         .filter(F.col(R.NAME).isNotNull())
         .dropDuplicates([R.KEY])
@@ -188,7 +206,7 @@ def platform_totals(spark: SparkSession, out: str) -> DataFrame:
 def csv_stream(spark: SparkSession, landing: str, out: str) -> None:
     """Parse CSV files as they land, each file once, whole, in one batch."""
     files = (
-        spark.readStream.option("maxFilesPerTrigger", 1)
+        _arrivals(spark)
         .text(f"{landing}/*/*.txt", wholetext=True)
         .select(
             F.regexp_extract(F.col("_metadata.file_path"), r"file_id=([0-9]+)", 1).cast("long").alias("file_id"),

@@ -41,3 +41,24 @@ def test_delete_then_upsert(spark):
     )
     rows = K.resolve(regs, "row_id").collect()
     assert [(r.row_id, r.Name, r.Genre) for r in rows] == [(1, "new", None)]
+
+
+def test_unfinished_compaction_is_not_read(spark, sf0001, scratch):
+    from quarry.streaming import feeds as S
+
+    base, feed = release_state(spark, sf0001), release_updates(spark, sf0001)
+    S.land_in_chunks(feed, f"{scratch}/landing", "received_at", 2, 0, 0)
+    S.merge_stream(spark, f"{scratch}/landing", feed.schema, scratch, base_state=base, compact_every=1)
+    # a stop while the next compaction was being written left half of its rows
+    base.filter("row_id % 2 = 0").write.parquet(f"{scratch}/compacted/unfinished")
+    S.land_in_chunks(feed, f"{scratch}/landing", "received_at", 2, 1, 1)
+    S.merge_stream(spark, f"{scratch}/landing", feed.schema, scratch, base_state=base, compact_every=1)
+    assert _same(S.corrected_releases(spark, base, scratch), clean_from_state(apply_corrections(base, feed)))
+
+
+def test_rows_without_an_order_value_land_too(spark, scratch):
+    from quarry.streaming import feeds as S
+
+    rows = spark.createDataFrame([(1, 5.0), (2, None), (3, 9.0)], "id long, at double")
+    S.land_in_chunks(rows, scratch, "at", 2)
+    assert spark.read.parquet(scratch).count() == 3
