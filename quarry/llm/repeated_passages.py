@@ -36,7 +36,9 @@ BLOCK = 10
 STRETCH = 40
 NO_ID = -(1 << 63)
 
-FOUND = "code long, id long, start int, length int, sure boolean"
+# ``run`` holds the start of a run of windows, its length, and in the last bit
+# whether the answer is known already; one number keeps the rows small.
+FOUND = "code long, id long, run long"
 RESULTS = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept", StringType())])
 
 
@@ -69,14 +71,15 @@ def first_holders(code: np.ndarray, doc: np.ndarray, at: np.ndarray, ids: np.nda
     length = np.diff(np.r_[heads, len(spot)])
     runs = spot[heads]
     ask = ~known if not first_too else new
+    begin = np.r_[at[ask], runs & 0xFFFFFFFF].astype(np.int64)
+    size = np.r_[np.ones(ask.sum(), np.int64), length].astype(np.int64)
+    sure = np.r_[np.zeros(ask.sum(), np.int64), np.ones(len(runs), np.int64)]
     parts = (
         np.r_[code[ask], mix(runs.astype(np.uint64) ^ mix(ids.view(np.uint64))[runs >> 32])].view(np.int64),
         np.r_[ids[doc[ask]], ids[runs >> 32]],
-        np.r_[at[ask], runs & 0xFFFFFFFF].astype(np.int32),
-        np.r_[np.ones(ask.sum(), np.int32), length].astype(np.int32),
-        np.r_[np.zeros(ask.sum(), bool), np.ones(len(runs), bool)],
+        begin << 32 | size << 1 | sure,
     )
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in parts], ["code", "id", "start", "length", "sure"])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in parts], ["code", "id", "run"])
 
 
 def anchors(batches):
@@ -133,7 +136,8 @@ def cut(batches):
 
 
 def _runs(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    start, length = F.shiftright("run", 32).cast("int"), (F.shiftright("run", 1) % (1 << 31)).cast("int")
+    return rows.groupBy("id").agg(F.collect_list(F.struct(start.alias("start"), length.alias("length"))).alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,9 +146,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     texts = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
     same = Window.partitionBy("code")
     met = texts.mapInArrow(anchors, FOUND)
-    met = met.withColumn("met", F.col("sure") | (F.min("id").over(same) < F.max("id").over(same))).filter("met")
+    met = met.withColumn("met", (F.col("run") % 2 == 1) | (F.min("id").over(same) < F.max("id").over(same))).filter("met")
     found = texts.join(_runs(met), "id").select("id", "text", "runs").mapInArrow(windows, FOUND)
-    found = found.withColumn("late", F.col("sure") | (F.min("id").over(same) < F.col("id"))).filter("late")
+    found = found.withColumn("late", (F.col("run") % 2 == 1) | (F.min("id").over(same) < F.col("id"))).filter("late")
     none = F.array().cast("array<struct<start:int,length:int>>")
     marked = texts.join(_runs(found), "id", "left").select("id", "text", F.coalesce("runs", none).alias("runs"))
     schema = StructType([StructField("id", LongType()), *RESULTS.fields])
