@@ -60,6 +60,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint directory and read it again.
+
+    For wide tables that several steps read: each then scans only the columns
+    that it needs."""
+    path = work_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if its row count is within ``limit``.
 
