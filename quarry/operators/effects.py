@@ -42,7 +42,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from quarry.functions.stats import strict_rmse
 from quarry.session import materialize, small
 
 ROWS_PER_PARTITION = 1_000_000
@@ -364,9 +363,3 @@ def predict(df: DataFrame, effects: DataFrame, factors: list[str], pred: str = "
         terms.append(F.coalesce(F.col(f"_b{idx}"), F.lit(0.0)))
     total = reduce(lambda a, b: a + b, terms, F.col("_mu"))
     return out.withColumn(pred, total).drop("_mu", *[f"_b{i}" for i in range(len(factors))])
-
-
-def score(df: DataFrame, effects: DataFrame, factors: list[str], target: str) -> DataFrame:
-    """One row: row count and RMSE of one model on ``df`` (strict NULLs)."""
-    scored = predict(df, effects, factors)
-    return scored.agg(F.count("*").alias("n"), strict_rmse(target, "pred").alias("rmse"))

@@ -8,9 +8,10 @@ rows.  The choice depends only on the key and the breaks, so it is the same on
 any partitioning, any number of executors and after any task retry.
 
 Ranking a whole stratum would put a quarter of the table into one task.  Rows
-are instead counted per ``(stratum, hash prefix)`` bucket; buckets that fall
-wholly inside or outside the quota are decided from the counts, and only the
-one boundary bucket per stratum is ranked row by row.
+are instead counted per ``(stratum, hash prefix)`` bucket, and only the bucket in
+which a stratum's quota ends is ranked row by row.  That gives the last test row
+of each stratum, against which every row is compared where it lies: the rows are
+never shuffled, and later steps read only the columns that they use.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import approx_quantiles, exact_quantiles
+from quarry.session import materialize
 
 STRATUM = "stratum"
 IS_TEST = "is_test"
 # Hex digits of the hash used to bucket rows: at most 16**4 buckets per stratum
 # (5 breaks give at most 4 strata), so the bucket table has a fixed bound.
 HASH_PREFIX_CHARS = 4
-MAX_BUCKETS = 4 * 16**HASH_PREFIX_CHARS
 
 
 def quantile_breaks(
@@ -74,43 +75,36 @@ def stratified_split(
     """Add ``stratum`` (int) and ``is_test`` (boolean) to every row of ``df``.
 
     ``df`` is read several times (breaks, bucket counts, assignment), so pass
-    a materialised table."""
+    a stored table.  ``key`` must be unique and not NULL."""
     frac = Fraction(str(test_fraction))
-    breaks = quantile_breaks(df, target, approx_rank_error)
-    rows = (
-        df.crossJoin(F.broadcast(breaks))
-        .withColumn(STRATUM, stratum_of(target))
-        .withColumn("_h", split_hash(key, seed))
-        .withColumn("_bucket", F.substring("_h", 1, HASH_PREFIX_CHARS))
-        .drop("breaks")
+    breaks = materialize(quantile_breaks(df, target, approx_rank_error))
+    rows = df.crossJoin(F.broadcast(breaks)).withColumn(STRATUM, stratum_of(target))
+    place = F.struct(split_hash(key, seed).alias("hash"), F.col(key).alias("key"))
+    placed = rows.select(STRATUM, place.alias("_place")).withColumn(
+        "_bucket", F.substring("_place.hash", 1, HASH_PREFIX_CHARS)
     )
 
-    counts = rows.groupBy(STRATUM, "_bucket").agg(F.count("*").alias("_n"))
+    counts = placed.groupBy(STRATUM, "_bucket").agg(F.count("*").alias("_n"))
     in_stratum = Window.partitionBy(STRATUM)
     before = in_stratum.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     m = F.sum("_n").over(in_stratum)
     # ceil(frac * m) in exact integer arithmetic
     quota = F.floor((m * frac.numerator + (frac.denominator - 1)) / frac.denominator)
-    buckets = counts.select(
-        STRATUM,
-        "_bucket",
-        "_n",
-        F.least(
-            F.greatest(quota - F.coalesce(F.sum("_n").over(before), F.lit(0)), F.lit(0)),
-            F.col("_n"),
-        ).cast("long").alias("_take"),
+    take = quota - F.coalesce(F.sum("_n").over(before), F.lit(0))
+    # one bucket per stratum
+    last = counts.select(STRATUM, "_bucket", "_n", take.alias("_take")).filter("_take between 1 and _n")
+    number = F.row_number().over(in_stratum.orderBy("_place"))
+    cuts = (
+        placed.join(F.broadcast(last), [STRATUM, "_bucket"])
+        .withColumn("_number", number)
+        .filter("_number = _take")
+        .select(STRATUM, F.col("_place").alias("_cut"))
     )
-    # bounded by MAX_BUCKETS rows
-    assigned = rows.join(F.broadcast(buckets), [STRATUM, "_bucket"])
-
-    boundary = (F.col("_take") > 0) & (F.col("_take") < F.col("_n"))
-    decided = assigned.filter(~boundary).withColumn(IS_TEST, F.col("_take") == F.col("_n"))
-    ranked = assigned.filter(boundary).withColumn(
-        IS_TEST,
-        F.row_number().over(Window.partitionBy(STRATUM, "_bucket").orderBy("_h", key))
-        <= F.col("_take"),
+    return (
+        rows.join(F.broadcast(materialize(cuts)), STRATUM, "left")
+        .withColumn(IS_TEST, F.coalesce(place <= F.col("_cut"), F.lit(False)))
+        .select(*df.columns, STRATUM, IS_TEST)
     )
-    return decided.unionByName(ranked).drop("_h", "_bucket", "_n", "_take")
 
 
 def stratum_report(split: DataFrame, target: str, breaks: DataFrame) -> DataFrame:

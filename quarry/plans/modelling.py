@@ -6,19 +6,22 @@ checkpoint directory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import strict_mean, strict_rmse
 from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE
-from quarry.operators.effects import factor_stats, fit, predict
+from quarry.operators.effects import evaluate, factor_stats, fit, predict
 from quarry.operators.split import IS_TEST, SPLIT_SQL_CTE
-from quarry.plans.study import MODELS, SalesStudy, best_model, lambda_grid
+from quarry.plans.study import MODELS, SalesStudy, best_model, lambda_grid, prefix_table
 from quarry.plans.tables import clean_table, output_dir, rounded, split_table, write_table
-from quarry.session import materialize
+from quarry.session import materialize, stored
 from quarry.sources import releases as R
 
 FIT_LAMBDA = 1.0
+FOLDS = 5
+# Cross-validated errors this close count as equal.
+CV_TOLERANCE = 1e-12
 EFFECT_COLUMNS = ["factor_no", "factor", "level_text", "level_num", "n", "effect", "mu"]
 
 
@@ -35,6 +38,61 @@ def train_fit(split: DataFrame, grid: DataFrame | None = None):
     return fit(stats, grid)
 
 
+def fold_of(key: str) -> F.Column:
+    """A row's fold, from 0 on, by a hash of its key."""
+    digits = F.substring(F.md5(F.concat(F.lit("fold:"), F.col(key).cast("string"))), 1, 8)
+    return (F.conv(digits, 16, 10).cast("long") % FOLDS).cast("int")
+
+
+def cross_validate(rows: DataFrame) -> DataFrame:
+    """n_factors, lambda, cv_rmse and chosen: every penalty scored on rows that
+    its fit has not seen.
+
+    Each row counts in the statistics of the fits of all other folds, and is
+    scored in its own.  All folds and penalties are fitted from one set of
+    statistics."""
+    spark = rows.sparkSession
+    own = rows.select(fold_of(R.KEY).alias("fold"), R.TARGET, *R.FACTORS)
+    every = F.sequence(F.lit(0), F.lit(FOLDS - 1))
+    others = own.withColumn("fold", F.explode(F.filter(every, lambda other: other != F.col("fold"))))
+    grid = spark.range(FOLDS).select(F.col("id").cast("int").alias("fold")).crossJoin(lambda_grid(spark))
+    fitted = fit(factor_stats(others, R.TARGET, R.FACTORS, by=["fold"]), grid)
+    models = grid.crossJoin(prefix_table(spark))
+    scored = evaluate(fitted, factor_stats(own, R.TARGET, R.FACTORS, by=["fold"]), models)
+    errors = scored.groupBy("n_factors", "lambda").agg(F.sqrt(F.sum("sse") / F.sum("n")).alias("cv_rmse"))
+    curves = prefix_table(spark).crossJoin(lambda_grid(spark)).join(errors, ["n_factors", "lambda"], "left")
+    curve = Window.partitionBy("n_factors")
+    near = F.when(F.col("cv_rmse") <= F.min("cv_rmse").over(curve) + CV_TOLERANCE, F.col("lambda"))
+    return curves.withColumn("_near", near).select(
+        "n_factors", "lambda", "cv_rmse", F.coalesce(F.col("lambda") == F.min("_near").over(curve), F.lit(False)).alias("chosen")
+    )
+
+
+def kfold_sweep_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated error of every penalty on the training rows, and the
+    penalty to choose for each number of factors."""
+    return rounded(cross_validate(split_table(spark, root).filter(~F.col(IS_TEST))))
+
+
+def rank_publishers(clean: DataFrame) -> DataFrame:
+    """Publisher, n, effect and effect_rank: shrunk mean of the sales that the
+    five-factor model leaves unexplained."""
+    grid = clean.sparkSession.createDataFrame([(FIT_LAMBDA,)], "lambda double")
+    model = fit(factor_stats(clean, R.TARGET, R.FACTORS), grid).effects
+    left = predict(clean.select("Publisher", R.TARGET, *R.FACTORS), model, R.FACTORS)
+    effect = F.sum(F.col(R.TARGET) - F.col("pred")) / (F.count("*") + F.lit(FIT_LAMBDA))
+    publishers = left.groupBy("Publisher").agg(F.count("*").alias("n"), effect.alias("effect"))
+    # one row per publisher
+    falling = Window.orderBy(F.round("effect", 9).desc())
+    return publishers.withColumn("effect_rank", F.rank().over(falling))
+
+
+def publisher_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Publishers by the sales that platform, genre, scores and year do not
+    explain."""
+    return rounded(rank_publishers(stored(clean_table(spark, root))))
+
+
 def na_sales_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean North American sales, NULL if any value is missing."""
     return rounded(clean_table(spark, root).agg(F.count("*").alias("n"), strict_mean(R.TARGET).alias("mean")))

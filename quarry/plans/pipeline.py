@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators.split import IS_TEST, STRATUM, stratified_split
 from quarry.plans.profiling import correlation_table, histogram_table, missing_profile_table, tier_report, top_sellers_table
 from quarry.plans.study import SalesStudy, best_model
-from quarry.plans.tables import clean_table, output_dir
+from quarry.plans.tables import clean_table, finished, lasting_dir, record
 from quarry.session import materialize
 from quarry.sources import releases as R
 
@@ -44,13 +44,7 @@ class StudyRun:
 
     def finished(self) -> dict[str, str]:
         """Stage name -> folder of its committed table."""
-        try:
-            rows = self.spark.read.parquet(self.log).collect()  # one row per finished stage
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return {}
-            raise
-        return {r["stage"]: r["path"] for r in rows}
+        return finished(self.spark, self.log)
 
     def table(self, stage: str) -> DataFrame:
         if stage not in self._done:
@@ -70,7 +64,7 @@ class StudyRun:
         if stage == "top_na_sellers":
             return top_sellers_table(clean)
         if stage == "train_test_split":
-            return stratified_split(materialize(clean), R.TARGET, R.KEY).select(R.KEY, STRATUM, IS_TEST)
+            return stratified_split(clean, R.TARGET, R.KEY).select(R.KEY, STRATUM, IS_TEST)
         rows = self._split_rows()
         train = rows.filter(~F.col(IS_TEST)).select(*R.CLEAN_COLUMNS)
         if stage == "train_missing_profile":
@@ -96,9 +90,7 @@ class StudyRun:
             if stage not in done:
                 path = f"{self.out}/{stage}/{uuid.uuid4().hex}"
                 self._compute(stage).write.parquet(path)
-                self.spark.createDataFrame([(stage, path)], "stage string, path string").write.mode(
-                    "append"
-                ).parquet(self.log)
+                record(self.spark, self.log, stage, path)
                 done[stage] = path
             if stage == stop_after:
                 return self.spark.createDataFrame([], "protocol string, model_no int, method string, rmse double")
@@ -113,5 +105,8 @@ class StudyRun:
 
 
 def sales_study_run(spark: SparkSession, root: str) -> DataFrame:
-    """Every stage of the study, written and logged; returns the best models."""
-    return StudyRun(spark, root, output_dir(spark, "sales_study_run")).run()
+    """Every stage of the study, written and logged; returns the best models.
+
+    With the session setting ``quarry.run.dir`` a later call skips the stages
+    that are finished."""
+    return StudyRun(spark, root, lasting_dir(spark, "sales_study_run")).run()

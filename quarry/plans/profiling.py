@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.coerce import tier_label
 from quarry.functions.stats import approx_quantiles
 from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE, add_tier, one_per_key
-from quarry.operators.describe import column_summaries, correlations, histogram, missing_counts, six_numbers
+from quarry.operators.describe import column_summaries, correlations, histogram, missing_counts, numeric_columns, six_numbers
 from quarry.operators.order import first_rows, positions, top_with_ties
 from quarry.operators.split import IS_TEST, SPLIT_SQL_CTE, STRATUM, quantile_breaks, stratum_report
 from quarry.plans.tables import clean_table, output_dir, rounded, split_table, write_table
@@ -28,6 +28,8 @@ def sales_order() -> list:
 APPROX_PROBS = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 SPLIT_RANK_ERROR = 0.001
 SUMMARY_RANK_ERROR = 0.01
+# Columns that number or divide the rows instead of measuring them.
+NOT_PROFILED = [R.KEY, STRATUM]
 
 
 # -- preparation ---------------------------------------------------------
@@ -200,7 +202,8 @@ def raw_summary_table(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_summary_table(spark: SparkSession, root: str) -> DataFrame:
     """Numeric clean columns with sketched quartiles within 1% rank error."""
-    summary = column_summaries(clean_table(spark, root), R.CLEAN_NUMERIC_COLUMNS, rank_error=SUMMARY_RANK_ERROR)
+    clean = clean_table(spark, root)
+    summary = column_summaries(clean, numeric_columns(clean, NOT_PROFILED), rank_error=SUMMARY_RANK_ERROR)
     return rounded(summary.drop("kind"))
 
 
@@ -252,11 +255,12 @@ def train_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_table(train: DataFrame, pairwise: bool = False) -> DataFrame:
-    return rounded(correlations(train, R.CLEAN_NUMERIC_COLUMNS, pairwise=pairwise))
+    """Correlations of all numeric columns that the table has."""
+    return rounded(correlations(train, numeric_columns(train, NOT_PROFILED), pairwise=pairwise))
 
 
 def train_correlations_pairwise(spark: SparkSession, root: str) -> DataFrame:
-    return rounded(correlations(_train(spark, root), R.CLEAN_NUMERIC_COLUMNS, pairwise=True))
+    return correlation_table(_train(spark, root), pairwise=True)
 
 
 # -- DuckDB text of the same queries, used as test oracles -------------------

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.effects import FactorStats, Fitted, evaluate, factor_stats, fit
 from quarry.operators.split import IS_TEST, stratified_split
-from quarry.session import materialize
+from quarry.session import materialize, stored
 from quarry.sources import releases as R
 
 # Penalty grid: 0, 0.25, ..., 10 (41 values, each exactly i / 4).
@@ -64,7 +64,7 @@ class SalesStudy:
     """Split, statistics, curves and leaderboards for one or more targets.
 
     ``clean`` is the clean release table.  The split is stratified on
-    ``split_target`` and materialised once; pass ``split`` to reuse one
+    ``split_target``; pass ``split`` to reuse one
     already made.  With several ``targets`` the rows are stacked as
     ``(target, y)`` and every statistic, fit and score is kept per target, so
     all targets share the same scans and the same small jobs; results then
@@ -98,8 +98,7 @@ class SalesStudy:
     def split(self) -> DataFrame:
         if self._given_split is not None:
             return self._given_split
-        clean = materialize(self._clean)
-        return materialize(stratified_split(clean, self._split_target, self._key))
+        return stratified_split(stored(self._clean), self._split_target, self._key)
 
     def _stacked(self, test: bool) -> DataFrame:
         rows = self.split.filter(F.col(IS_TEST) if test else ~F.col(IS_TEST))
