@@ -62,3 +62,38 @@ def test_rows_without_an_order_value_land_too(spark, scratch):
     rows = spark.createDataFrame([(1, 5.0), (2, None), (3, 9.0)], "id long, at double")
     S.land_in_chunks(rows, scratch, "at", 2)
     assert spark.read.parquet(scratch).count() == 3
+
+
+def test_late_corrections_equal_a_count_of_pairs(spark):
+    from quarry.operators.corrections import late_corrections
+
+    # Made-up arrivals: one release with 200 corrections, many at the same time,
+    # in an hour that clocks in New York repeat.
+    hour = 1572757200  # 2019-11-03 05:00 UTC
+    rows = [(i, 1 if i < 200 else i, hour + i // 3, hour + (i * 7919) % 97 * 60) for i in range(230)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        feed = spark.createDataFrame(rows, "update_id long, row_id long, c long, r long").select(
+            "update_id", "row_id", F.timestamp_seconds("c").alias("changed_at"), F.timestamp_seconds("r").alias("received_at")
+        )
+        found = {r.update_id: r.newer_received_earlier for r in late_corrections(feed, "row_id").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    newer = {a[0]: sum(b[1] == a[1] and b[2:3] + b[:1] > a[2:3] + a[:1] and b[3] < a[3] for b in rows) for a in rows}
+    assert found == {i: n for i, n in newer.items() if n}
+
+
+def test_a_second_merge_applies_only_new_corrections(spark, sf0001, scratch):
+    from quarry.plans.feed import release_updates_merge
+    from quarry.plans.tables import finished
+
+    spark.conf.set("quarry.run.dir", scratch)
+    try:
+        first = release_updates_merge(spark, sf0001)
+        merges = finished(spark, f"{scratch}/release_updates_merge/_merges")
+        again = release_updates_merge(spark, sf0001)
+        assert finished(spark, f"{scratch}/release_updates_merge/_merges") == merges and len(merges) == 1
+        assert _same(first, again)
+    finally:
+        spark.conf.unset("quarry.run.dir")

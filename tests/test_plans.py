@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.effects import factor_stats, fit, predict
 from quarry.operators.order import top_with_ties
-from quarry.plans.tables import clean_table
+from quarry.plans.tables import clean_table, split_table
 
 FACTORS = ["Platform", "Genre", "Critic_Score", "User_Score", "Year_of_Release"]
 
@@ -33,3 +33,14 @@ def test_predictions_use_broadcast_joins_and_no_python(spark, tiny):
 def test_top_n_limits_before_the_shuffle(spark, sf0001):
     top = top_with_ties(clean_table(spark, sf0001), "NA_Sales", 3, by=["Genre"])
     assert "WindowGroupLimit" in top._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_split_reads_only_the_columns_in_use(spark, sf0001):
+    plan = _plan(split_table(spark, sf0001).filter("is_test").agg(F.avg("NA_Sales")))
+    read = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(read) == 1 and "ReadSchema: struct<row_id:bigint,NA_Sales:double>" in read[0]
+
+
+def test_tied_rows_stay_where_they_are(spark, sf0001):
+    plan = _plan(top_with_ties(clean_table(spark, sf0001), "NA_Sales", 10))
+    assert "BroadcastHashJoin" in plan
