@@ -10,8 +10,8 @@ else, in the same document or another.  All occurrences go.
 2. Merging.  One copy of each remaining passage goes to a task with all others of
    the same anchor.  There the passages form two shards.  Each shard's suffixes
    are sorted once and give its Burrows-Wheeler transform.  The two transforms
-   are merged by refining their interleaving: each round makes it
-   right by two more bytes, and the blocks of the merged order hold the suffixes
+   are merged by refining their interleaving: each round makes it right by up to
+   eight more bytes, and the blocks of the merged order hold the suffixes
    with a common prefix of that length.  Blocks of two or more at ``WINDOW``
    bytes are the repeated strings.  No suffixes are sorted again.
 3. The covered bytes are cut out.
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ WINDOW = 200
 ANCHOR = 24
 # Bytes of passages merged in one task at once.
 MERGE_BYTES = 1 << 20
+# Bytes of passages sorted together, unless one anchor has more.
+SORTED_BYTES = 30_000
 
 PASSAGES = "code long, body long, id long, start int, length int"
 
@@ -89,70 +92,105 @@ def bodies(batches):
             yield pa.RecordBatch.from_arrays([*columns, pa.array(cut_out, pa.binary())], ["code", "body", "bytes"])
 
 
-def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted suffixes of the strings and the two symbols before each.
+def transform(strings: list[bytes], shard: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text of the strings as symbols, and its sorted suffixes.
 
-    Symbol 0 ends a string and is smaller than any byte; ends are in the order
-    of their strings."""
-    ended = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + 1
+    The end of a string has the number of its shard as symbol and is smaller
+    than any byte; ends are in the order of their strings."""
+    text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.uint64) + np.uint64(2)
     ends = np.cumsum([len(s) + 1 for s in strings]) - 1
-    ended[ends] = 0
-    n = len(ended)
-    rank = ended + len(strings)
+    text[ends] = shard
+    n = len(text)
+    rank = text.astype(np.int64) + len(strings)
     rank[ends] = np.arange(len(strings))
-    reach, longest = 1, max(map(len, strings)) + 1
-    order = np.argsort(rank, kind="stable")
-    while reach < longest:
+    reach = 1
+    while True:
         follows = np.zeros(n, np.int64)
         follows[:-reach] = rank[reach:] + 1
         key = rank * (n + len(strings) + 300) + follows
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.ones(n, bool)
         new[1:] = key[order][1:] != key[order][:-1]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(new) - 1
         reach *= 2
-    pairs = np.roll(ended, 2) << 8 | np.roll(ended, 1)  # UTF-8 has no byte above 0xF4
-    return order, pairs[order].astype(np.uint16)
+        if new.all():
+            return text, order
+
+
+def grams(text: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` symbols before each position as one number.  Nothing counts
+    after the end of a string."""
+    found, inside = np.zeros(len(text), np.uint64), np.ones(len(text), bool)
+    for back in range(size, 0, -1):
+        symbol = np.roll(text, back)
+        # UTF-8 has no byte above 0xF4, so a symbol takes eight bits.
+        found = found << np.uint64(8) | symbol * inside
+        inside &= symbol > 1
+    return found
 
 
 def merge(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave two transforms by the first ``depth`` symbols, two a round.
+    """Interleave two transforms by the first ``depth`` symbols, several a round.
 
     Returns the shard of every suffix in merged order, and its block; suffixes
     of a block have their first ``depth`` symbols in common."""
-    (_, one), (_, two) = shards
+    cut_at = len(shards[0][0])
+    for step in (8, 4, 2):  # as many as can be numbered with 16 bits
+        before = np.concatenate([grams(text, step)[order] for text, order in shards])
+        kinds, number = np.unique(before, return_inverse=True)
+        if len(kinds) <= 1 << 16:
+            break
+    one, two = np.split(number.astype(np.uint16), [cut_at])
+    # A string ends in the symbols whose last one is an end or nothing.
+    ends = (kinds & np.uint64(0xFF)) < 2
     from_two = np.repeat([False, True], [len(one), len(two)])
     block = np.zeros(len(from_two), np.int32)
     symbols = np.empty(len(from_two), np.uint16)
-    for _ in range(0, depth, 2):
-        symbols[np.flatnonzero(~from_two)], symbols[np.flatnonzero(from_two)] = one, two
+    for _ in range(0, depth, step):
+        symbols[~from_two], symbols[from_two] = one, two
         order = np.argsort(symbols, kind="stable")
-        from_two, symbols, before = from_two[order], symbols[order], block[order]
+        from_two, symbols, block = from_two[order], symbols[order], block[order]
         new = np.ones(len(order) + 1, bool)
-        new[1:-1] = (symbols[1:] != symbols[:-1]) | (before[1:] != before[:-1])
-        # Suffixes that end here stand in the order of their shards, each for
-        # itself.
-        first, second = symbols >> 8, symbols & 0xFF
-        ended = np.flatnonzero((first == 0) | (second == 0))
-        from_two[ended] = from_two[ended][np.lexsort((from_two[ended], first[ended]))]
-        new[ended] = new[ended + 1] = True
+        new[1:-1] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
+        # Suffixes that end here are each for itself.
+        ended = ends[symbols]
+        new[:-1] |= ended
+        new[1:] |= ended
         block = np.cumsum(new[:-1], dtype=np.int32)
     return from_two, block
 
 
 def repeated(table: pa.Table) -> pa.Table:
-    """Runs of windows of each passage that another passage has too."""
+    """Runs of windows of each passage that another passage has too.
+
+    Passages with different anchors have no window in common, so a few anchors
+    at a time are merged."""
+    table = table.sort_by("code")
+    code = table.column("code").to_numpy()
+    total = np.cumsum(pc.binary_length(table.column("bytes")).to_numpy() + 1)
+    borders = np.r_[np.flatnonzero(code[1:] != code[:-1]) + 1, len(code)]
+    found, first = [], 0
+    while first < len(code):
+        limit = (total[first - 1] if first else 0) + SORTED_BYTES
+        fitting = borders[(borders > first) & (total[borders - 1] <= limit)]
+        last = int(fitting[-1] if len(fitting) else borders[borders > first][0])
+        found.append(repeated_in(table.slice(first, last - first)))
+        first = last
+    return pa.concat_tables(found)
+
+
+def repeated_in(table: pa.Table) -> pa.Table:
     strings = table.column("bytes").to_pylist()
     half = (len(strings) + 1) // 2
     parts = [strings[:half], strings[half:] or [b""]]
-    shards = [transform(part) for part in parts]
+    shards = [transform(part, shard) for shard, part in enumerate(parts)]
     from_two, block = merge(shards, WINDOW)
     many = np.bincount(block)[block] > 1
     size = len(shards[0][0])
     twice = np.zeros(len(block), bool)
-    twice[shards[0][0][many[~from_two]]] = True
-    twice[size + shards[1][0][many[from_two]]] = True
+    twice[shards[0][1][many[~from_two]]] = True
+    twice[size + shards[1][1][many[from_two]]] = True
     first = np.r_[0, np.cumsum([len(s) + 1 for part in parts for s in part])]
     edges = np.flatnonzero(np.diff(np.r_[False, twice, False].astype(np.int8)))
     begin, end = edges[::2], edges[1::2]
