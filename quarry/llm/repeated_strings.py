@@ -11,7 +11,7 @@ else, in the same document or another.  All occurrences go.
    the same anchor.  There the passages form two shards.  Each shard's suffixes
    are sorted once and give its Burrows-Wheeler transform.  The two transforms
    are merged by refining their interleaving: each round makes it right by up to
-   eight more bytes, and the blocks of the merged order hold the suffixes
+   32 more bytes, and the blocks of the merged order hold the suffixes
    with a common prefix of that length.  Blocks of two or more at ``WINDOW``
    bytes are the repeated strings.  No suffixes are sorted again.
 3. The covered bytes are cut out.
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from quarry.llm.components import pieces
 from quarry.llm.repeated_passages import NO_ID, covered
 from quarry.llm.texts import BYTE_CODES, slices, spans, utf8
-from quarry.session import materialize
+from quarry.session import materialize, stored
 
 WINDOW = 200
 ANCHOR = 24
@@ -118,16 +118,37 @@ def transform(strings: list[bytes], shard: int) -> tuple[np.ndarray, np.ndarray]
             return text, order
 
 
-def grams(text: np.ndarray, size: int) -> np.ndarray:
-    """The ``size`` symbols before each position as one number.  Nothing counts
-    after the end of a string."""
-    found, inside = np.zeros(len(text), np.uint64), np.ones(len(text), bool)
-    for back in range(size, 0, -1):
-        symbol = np.roll(text, back)
-        # UTF-8 has no byte above 0xF4, so a symbol takes eight bits.
-        found = found << np.uint64(8) | symbol * inside
-        inside &= symbol > 1
-    return found
+def joined(symbols: list[np.ndarray], ended: list[np.ndarray], count: int, apart: int, bits: int) -> tuple:
+    """Number the strings of ``count`` symbols up to each position of both
+    shards, in sorted order, with ``apart`` positions from symbol to symbol.
+
+    Nothing counts after the end of a string.  Returns the numbers, where a
+    string ended, and how many different ones there are."""
+    found, stopped = [], []
+    for symbol, end in zip(symbols, ended):
+        code, inside = np.zeros(len(symbol), np.uint64), np.ones(len(symbol), bool)
+        for back in range((count - 1) * apart, -1, -apart):
+            code = code << np.uint64(bits) | np.roll(symbol, back) * inside
+            inside &= ~np.roll(end, back)
+        found.append(code)
+        stopped.append(~inside)
+    kinds, number = np.unique(np.concatenate(found), return_inverse=True)
+    return np.split(number.astype(np.uint64), [len(symbols[0])]), stopped, len(kinds)
+
+
+def refinements(texts: list[np.ndarray], depth: int) -> list[tuple]:
+    """What each round sorts by: 8 bytes, then 32 a round, or fewer where they
+    have too many kinds for 16 bits.  The rounds have ``depth`` bytes in all."""
+    last = [np.roll(text, 1) for text in texts]
+    # UTF-8 has no byte above 0xF4, so a symbol takes eight bits.
+    ends = [symbol < 2 for symbol in last]
+    eight = joined(last, ends, 8, 1, 8)
+    if eight[2] > 1 << 16:
+        return [joined(last, ends, 2, 1, 8)] * (depth // 2)
+    many = joined(eight[0], eight[1], 4, 8, 16)
+    if many[2] > 1 << 16:
+        return [eight] * (depth // 8)
+    return [eight] * (depth % 32 // 8) + [many] * (depth // 32)
 
 
 def merge(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,28 +156,21 @@ def merge(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.n
 
     Returns the shard of every suffix in merged order, and its block; suffixes
     of a block have their first ``depth`` symbols in common."""
-    cut_at = len(shards[0][0])
-    for step in (8, 4, 2):  # as many as can be numbered with 16 bits
-        before = np.concatenate([grams(text, step)[order] for text, order in shards])
-        kinds, number = np.unique(before, return_inverse=True)
-        if len(kinds) <= 1 << 16:
-            break
-    one, two = np.split(number.astype(np.uint16), [cut_at])
-    # A string ends in the symbols whose last one is an end or nothing.
-    ends = (kinds & np.uint64(0xFF)) < 2
-    from_two = np.repeat([False, True], [len(one), len(two)])
+    orders = [order for _, order in shards]
+    from_two = np.repeat([False, True], [len(order) for order in orders])
     block = np.zeros(len(from_two), np.int32)
     symbols = np.empty(len(from_two), np.uint16)
-    for _ in range(0, depth, step):
-        symbols[~from_two], symbols[from_two] = one, two
+    ended = np.empty(len(from_two), bool)
+    for numbers, stopped, _ in refinements([text for text, _ in shards], depth):
+        for mine, order, number, stop in zip((~from_two, from_two), orders, numbers, stopped):
+            symbols[mine], ended[mine] = number[order], stop[order]
         order = np.argsort(symbols, kind="stable")
         from_two, symbols, block = from_two[order], symbols[order], block[order]
         new = np.ones(len(order) + 1, bool)
         new[1:-1] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
         # Suffixes that end here are each for itself.
-        ended = ends[symbols]
-        new[:-1] |= ended
-        new[1:] |= ended
+        new[:-1] |= ended[order]
+        new[1:] |= ended[order]
         block = np.cumsum(new[:-1], dtype=np.int32)
     return from_two, block
 
@@ -226,10 +240,11 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     the ``kept`` bytes of every row of ``docs``."""
     texts = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
     filed = texts.mapInArrow(passages, PASSAGES)
-    example = F.min(F.struct("id", "start", "length")).alias("example")
-    kinds = filed.groupBy("code", "body").agg(F.count("*").alias("n"), example)
+    # Any copy will do as the example; single numbers are aggregated by hash.
+    example = [F.min("id").alias("id"), F.min_by("start", "id").alias("start"), F.min("length").alias("length")]
+    kinds = stored(filed.groupBy("code", "body").agg(F.count("*").alias("n"), *example))
     shared = kinds.groupBy("code").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).filter("total > 1")
-    kinds = materialize(kinds.join(shared, "code").select("code", "body", "n", "kinds", "example.*"))
+    kinds = materialize(kinds.join(shared, "code").select("code", "body", "n", "kinds", "id", "start", "length"))
 
     listed = kinds.filter("kinds > 1").groupBy("id").agg(F.collect_list(F.struct("code", "body", "start", "length")).alias("runs"))
     held = texts.join(listed, "id").select("text", "runs").mapInArrow(bodies, "code long, body long, bytes binary")
