@@ -7,6 +7,8 @@ else, in the same document or another.  All occurrences go.
    with the smallest hash; equal windows have equal anchors.  Adjacent windows
    with one anchor make a passage.  Most passages have an anchor of their own and
    need no further look, and those with a twin are repeated as a whole.
+   Passages that differ from all others of their anchor within 88 bytes on both
+   sides of it have no window in common with any.
 2. Merging.  One copy of each remaining passage goes to a task with all others of
    the same anchor.  There the passages form two shards.  Each shard's suffixes
    are sorted once and give its Burrows-Wheeler transform.  The two transforms
@@ -41,7 +43,7 @@ MERGE_BYTES = 1 << 20
 # Bytes of passages sorted together, unless one anchor has more.
 SORTED_BYTES = 30_000
 
-PASSAGES = "code long, body long, id long, start int, length int"
+PASSAGES = "code long, body long, before int, after int, id long, start int, length int"
 
 
 def passages(batches):
@@ -72,14 +74,23 @@ def passages(batches):
             heads = np.flatnonzero(new)
             length = np.diff(np.r_[heads, len(start)])
             first, anchor = start[heads], anchor[heads]
+            end = first + length + WINDOW - 1
+            # A window reaches this far from its anchor on one side at least.
+            far = (WINDOW - ANCHOR) // 2
+            before, after = np.maximum(anchor - far, first), np.minimum(anchor + ANCHOR + far, end)
+            begins, stops = np.r_[anchor, first, before, anchor], np.r_[anchor + ANCHOR, end, anchor + ANCHOR, after]
+            code, body, left, right = np.split(spans(codes, begins, stops).view(np.int64), 4)
             found = (
-                spans(codes, anchor, anchor + ANCHOR).view(np.int64),
-                spans(codes, first, first + length + WINDOW - 1).view(np.int64),
+                code,
+                body,
+                pa.array(left.astype(np.int32), mask=anchor - before < far),
+                pa.array(right.astype(np.int32), mask=after - anchor - ANCHOR < far),
                 part.column("id").to_numpy()[owner[first]],
                 (first - offsets[owner[first]]).astype(np.int32),
                 length.astype(np.int32),
             )
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["code", "body", "id", "start", "length"])
+            columns = [x if isinstance(x, pa.Array) else pa.array(x) for x in found]
+            yield pa.RecordBatch.from_arrays(columns, ["code", "body", "before", "after", "id", "start", "length"])
 
 
 def bodies(batches):
@@ -241,12 +252,17 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     texts = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
     filed = texts.mapInArrow(passages, PASSAGES)
     # Any copy will do as the example; single numbers are aggregated by hash.
-    example = [F.min("id").alias("id"), F.min_by("start", "id").alias("start"), F.min("length").alias("length")]
+    example = [F.min("id").alias("id"), F.min_by("start", "id").alias("start")]
+    example += [F.min(c).alias(c) for c in ("length", "before", "after")]
     kinds = stored(filed.groupBy("code", "body").agg(F.count("*").alias("n"), *example))
     shared = kinds.groupBy("code").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).filter("total > 1")
-    kinds = materialize(kinds.join(shared, "code").select("code", "body", "n", "kinds", "id", "start", "length"))
+    kinds = materialize(kinds.join(shared, "code").drop("total"))
 
-    listed = kinds.filter("kinds > 1").groupBy("id").agg(F.collect_list(F.struct("code", "body", "start", "length")).alias("runs"))
+    near = kinds.filter("kinds > 1")
+    for side in ("before", "after"):
+        near = near.join(near.groupBy("code", side).agg(F.count("*").alias(f"same_{side}")), ["code", side], "left")
+    near = near.filter("same_before > 1 or same_after > 1")
+    listed = near.groupBy("id").agg(F.collect_list(F.struct("code", "body", "start", "length")).alias("runs"))
     held = texts.join(listed, "id").select("text", "runs").mapInArrow(bodies, "code long, body long, bytes binary")
     dealt = materialize(pieces(held, "code", "body", F.octet_length("bytes"), MERGE_BYTES))
     total = dealt.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
