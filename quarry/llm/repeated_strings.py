@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from quarry.llm.components import pieces
 from quarry.llm.repeated_passages import NO_ID, covered
 from quarry.llm.texts import BYTE_CODES, slices, spans, utf8
-from quarry.session import materialize, stored
+from quarry.session import stored
 
 WINDOW = 200
 ANCHOR = 24
@@ -43,7 +43,7 @@ MERGE_BYTES = 1 << 20
 # Bytes of passages sorted together, unless one anchor has more.
 SORTED_BYTES = 30_000
 
-PASSAGES = "code long, body long, before int, after int, id long, start int, length int"
+PASSAGES = "code long, body long, before short, after short, id long, start int, length int"
 
 
 def passages(batches):
@@ -83,8 +83,8 @@ def passages(batches):
             found = (
                 code,
                 body,
-                pa.array(left.astype(np.int32), mask=anchor - before < far),
-                pa.array(right.astype(np.int32), mask=after - anchor - ANCHOR < far),
+                pa.array(left.astype(np.int16), mask=anchor - before < far),
+                pa.array(right.astype(np.int16), mask=after - anchor - ANCHOR < far),
                 part.column("id").to_numpy()[owner[first]],
                 (first - offsets[owner[first]]).astype(np.int32),
                 length.astype(np.int32),
@@ -256,7 +256,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     example += [F.min(c).alias(c) for c in ("length", "before", "after")]
     kinds = stored(filed.groupBy("code", "body").agg(F.count("*").alias("n"), *example))
     shared = kinds.groupBy("code").agg(F.count("*").alias("kinds"), F.sum("n").alias("total")).filter("total > 1")
-    kinds = materialize(kinds.join(shared, "code").drop("total"))
+    kinds = stored(kinds.join(shared, "code").drop("total"))
 
     near = kinds.filter("kinds > 1")
     for side in ("before", "after"):
@@ -264,7 +264,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     near = near.filter("same_before > 1 or same_after > 1")
     listed = near.groupBy("id").agg(F.collect_list(F.struct("code", "body", "start", "length")).alias("runs"))
     held = texts.join(listed, "id").select("text", "runs").mapInArrow(bodies, "code long, body long, bytes binary")
-    dealt = materialize(pieces(held, "code", "body", F.octet_length("bytes"), MERGE_BYTES))
+    dealt = stored(pieces(held, "code", "body", F.octet_length("bytes"), MERGE_BYTES))
     total = dealt.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     task = F.pmod(F.xxhash64("code", "piece"), F.lit(total // MERGE_BYTES + 1)).alias("task")
     merged = dealt.select("code", "body", "bytes", task).groupBy("task")
@@ -272,7 +272,7 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
         lambda table: repeated(table.select(["code", "body", "bytes"])), "code long, body long, skip int, length int"
     )
     whole = kinds.filter("n > 1").select("code", "body", F.lit(0).alias("skip"), "length")
-    answers = materialize(whole.union(partly.join(kinds.filter("n = 1"), ["code", "body"], "left_semi")))
+    answers = stored(whole.union(partly.join(kinds.filter("n = 1"), ["code", "body"], "left_semi")))
 
     runs = filed.select("code", "body", "id", "start").join(answers, ["code", "body"])
     runs = runs.groupBy("id").agg(F.collect_list(F.struct((F.col("start") + F.col("skip")).alias("start"), "length")).alias("runs"))
