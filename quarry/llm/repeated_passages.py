@@ -61,7 +61,8 @@ def first_holders(code: np.ndarray, doc: np.ndarray, at: np.ndarray, ids: np.nda
     known = ids[doc] != ids[doc[head]]
     shared = np.zeros(len(code), bool)
     if first_too and len(code):
-        shared = np.logical_or.reduceat(known, np.flatnonzero(new))[np.cumsum(new) - 1]
+        # By row, since rows without an id have places of their own.
+        shared = np.logical_or.reduceat(doc != doc[head], np.flatnonzero(new))[np.cumsum(new) - 1]
     # Runs of known windows, by document and place.
     sure = known | shared
     spot = np.sort(doc[sure].astype(np.int64) << 32 | at[sure])
@@ -82,16 +83,22 @@ def first_holders(code: np.ndarray, doc: np.ndarray, at: np.ndarray, ids: np.nda
     return pa.RecordBatch.from_arrays([pa.array(x) for x in parts], ["code", "id", "run"])
 
 
+def blocks(codes: np.ndarray, firsts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words and fingerprints of all blocks that can be anchors."""
+    at = np.arange(len(codes)) - firsts[owner]
+    size = np.diff(firsts)[owner]
+    chosen = (at % BLOCK == 0) | (at % STRETCH < BLOCK)
+    begin = np.flatnonzero(chosen & (at + BLOCK <= size) & (size >= WINDOW))
+    return begin, spans(codes, begin, begin + BLOCK)
+
+
 def anchors(batches):
     for batch in batches:
         for part in slices(batch, "text"):
             codes, firsts = word_codes(part.column("text"))
             owner = np.repeat(np.arange(len(part)), np.diff(firsts))
-            at = np.arange(len(codes)) - firsts[owner]
-            size = np.diff(firsts)[owner]
-            chosen = (at % BLOCK == 0) | (at % STRETCH < BLOCK)
-            begin = np.flatnonzero(chosen & (at + BLOCK <= size) & (size >= WINDOW))
-            yield first_holders(spans(codes, begin, begin + BLOCK), owner[begin], at[begin], part.column("id").to_numpy(), True)
+            begin, block = blocks(codes, firsts, owner)
+            yield first_holders(block, owner[begin], begin - firsts[owner[begin]], part.column("id").to_numpy(), True)
 
 
 def covered(firsts: np.ndarray, marks: pa.Array, before: int, after: int) -> np.ndarray:
@@ -112,8 +119,14 @@ def windows(batches):
         for part in slices(batch, "text"):
             codes, firsts = word_codes(part.column("text"))
             owner = np.repeat(np.arange(len(part)), np.diff(firsts))
-            near = covered(firsts, part.column("runs"), WINDOW - BLOCK, 0)
-            begin = np.flatnonzero(near & (np.arange(len(codes)) + WINDOW <= firsts[owner + 1]))
+            met = covered(firsts, part.column("runs"), 0, 0)
+            # A document asks about a block once, and the answer holds wherever
+            # the block stands.
+            begin, block = blocks(codes, firsts, owner)
+            met[begin[np.isin(block, block[met[begin]])]] = True
+            before, place = np.r_[0, np.cumsum(met)], np.arange(len(codes))
+            near = before[np.minimum(place + WINDOW - BLOCK + 1, firsts[owner + 1])] > before[:-1]
+            begin = np.flatnonzero(near & (place + WINDOW <= firsts[owner + 1]))
             at = begin - firsts[owner[begin]]
             yield first_holders(spans(codes, begin, begin + WINDOW), owner[begin], at, part.column("id").to_numpy(), False)
 

@@ -9,6 +9,7 @@ from conftest import DOCUMENTS
 
 import corpus_pipeline
 from quarry.llm import queries
+from quarry.llm.repeated_passages import remove_repeated_passages
 
 
 def by_doc(frame, *columns):
@@ -42,6 +43,15 @@ def test_repeats_and_near_copies(spark, folder, prose):
     assert by_doc(found, "n_shingles", "component_id", "kept") == expected.near_duplicates(docs)
 
 
+def test_passage_twice_in_one_document(spark, prose):
+    passage = prose(80)
+    docs = [(1, passage), (2, f"{passage} {passage}"), (3, f"{prose(7)} {passage} {prose(33)} {passage}")]
+    apart = spark.sparkContext.parallelize(docs, len(docs))
+    found = remove_repeated_passages(spark.createDataFrame(apart, "doc_id long, text string"))
+    removed = {r.id: r.n_removed for r in found.collect()}
+    assert removed == {i: n for i, (_, n, _) in expected.repeated_words(docs).items()} == {1: 0, 2: 160, 3: 160}
+
+
 def test_nearest_embeddings(spark, folder):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(400, 16)) + rng.integers(0, 3, (400, 1)))]
