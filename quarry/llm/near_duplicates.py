@@ -157,9 +157,11 @@ def families(heads: DataFrame) -> DataFrame:
     """``node`` and ``component`` of heads whose signatures agree."""
     coded = [F.xxhash64(F.lit(i), F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS)) for i in range(BANDS)]
     bands = heads.select("head", F.explode(F.array(*coded)).alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.hash("head").cast("long")).alias("members"))
-    # Bands with the same members are looked at once.
-    chosen = shared.filter("n > 1").groupBy("n", "members").agg(F.min("band").alias("band")).select("band")
+    # Bands with the same members are looked at once.  Up to three members are
+    # told apart exactly, more of them by 64 bits beside their ends.
+    members = [F.min("head").alias("low"), F.max("head").alias("high"), F.bit_xor(F.xxhash64("head")).alias("all")]
+    shared = bands.groupBy("band").agg(F.count("*").alias("n"), *members)
+    chosen = shared.filter("n > 1").groupBy("n", "low", "high", "all").agg(F.min("band").alias("band")).select("band")
     met = bands.join(chosen, "band").join(heads.select("head", "signature"), "head")
     dealt = pieces(met, "band", "head", F.lit(1), PIECE_SIGNATURES)
     return connected(dealt.groupBy("band", "piece").applyInArrow(_agreeing, LINKS))

@@ -9,6 +9,7 @@ from conftest import DOCUMENTS
 
 import corpus_pipeline
 from quarry.llm import queries
+from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.repeated_passages import remove_repeated_passages
 
 
@@ -52,6 +53,17 @@ def test_passage_twice_in_one_document(spark, prose):
     assert removed == {i: n for i, (_, n, _) in expected.repeated_words(docs).items()} == {1: 0, 2: 160, 3: 160}
 
 
+def test_every_pair_of_near_copies_is_compared(spark, prose):
+    # The 32-bit hashes of the first two ids have the same sum as those of the others.
+    pairs = [(341, 381), (229, 433), (257, 550), (408, 572)]
+    docs = []
+    for a, b in pairs:
+        text = prose(200)
+        docs += [(a, text), (b, f"{text} more")]
+    found = find_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.id: r.component for r in found.collect()} == {i: a for a, b in pairs for i in (a, b)}
+
+
 def test_nearest_embeddings(spark, folder):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(400, 16)) + rng.integers(0, 3, (400, 1)))]
