@@ -161,7 +161,7 @@ def find_passages(
         again = found is not docs
         if again:
             found = materialize(found).withColumn("_found", F.struct("spans", "items"))
-        columns = [*keep, *([text] if pending is not None else []), *(["_found"] if again else [])]
+        columns = list(dict.fromkeys([*keep, *([text] if pending is not None else []), *(["_found"] if again else [])]))
         found = map_texts(found, text, columns, RESULTS, functools.partial(_scorer, held, window, text, again))
     return found.select(*[c for c in keep if c not in RESULTS.names], *RESULTS.names)
 

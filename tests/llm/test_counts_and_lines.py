@@ -44,6 +44,9 @@ def test_benchmark_passages(spark, folder, prose):
     whole = decontamination.find_passages(docs, tests, ["doc_id"])
     blocks = decontamination.find_passages(docs, tests, ["doc_id"], block_bytes=50)
     assert sorted(whole.collect()) == sorted(blocks.collect())
+    blocks = decontamination.find_passages(docs, tests, docs.columns, block_bytes=50)
+    assert blocks.columns == [*docs.columns, "n_words", "spans", "items"]
+    assert sorted(whole.collect()) == sorted(blocks.select(whole.columns).collect())
 
 
 def test_benchmark_passages_without_items(spark, folder):
