@@ -1,16 +1,17 @@
-"""Toxicity scores from bags of subwords.
+"""Toxicity scores from the subwords of a text.
 
-A text is the bag of all runs of four to six bytes inside its words, each run
-hashed to a row of an embedding table.  The text's vector is the mean of its
-rows, and a linear softmax over two classes turns it into a probability.  Table
-and classifier are trained together on a sample of labelled documents.  A
-misspelt word shares most of its runs with the right one, and so its score.
+A text is the set of all runs of four to six bytes in its words, each word
+between two border marks, and each run hashed to a row of a table.  The numbers
+of its rows and a bias add up to the log-odds of being toxic.  They are trained
+together on a sample of labelled documents, from every run that at least two of
+them have.  A misspelt word shares most of its runs with the right one, and so
+its score.
 
-Since everything after the table is linear, a trained model comes down to one
-number for each row of the table, which is all that scoring needs.
+Runs that tell the classes apart learn faster, in proportion to their
+chi-squared value, so that the many others add little noise to a long text.
 
-A null or empty text, or one of words shorter than a run, gets the score of an
-empty bag.  With no labelled document, or only one class, all scores are 0."""
+A null or empty text gets the score of an empty set.  With no labelled document,
+or only one class, all scores are 0."""
 
 from __future__ import annotations
 
@@ -24,16 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quarry.llm.samples import fetch
-from quarry.llm.texts import FOLDED_CODES, SPACE, map_texts, spans, utf8, words
+from quarry.llm.texts import BYTE_CODES, FOLDED_CODES, SPACE, map_texts, spans, utf8, words
 
 ROWS = 1 << 22
-DIMENSIONS = 4
 RUNS = (4, 5, 6)
+BORDER = BYTE_CODES[0x20]
 # Sample texts of each class that are enough, about.
 SAMPLE = 1500
 STEPS = 100
-# Least chi-squared value of a run that stays in the table.
-LEAST_STRENGTH = 50.0
+# Weight of the run that tells the classes apart best, and pull towards zero.
+MOST_STRENGTH = 30.0
+DECAY = 1e-3
 RESULTS = StructType([StructField("toxicity", DoubleType())])
 
 
@@ -41,84 +43,84 @@ def bags(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Table row of every run of bytes, and the text that it belongs to."""
     data, offsets = utf8(column)
     starts, ends, firsts = words(data, offsets, SPACE)
-    codes = FOLDED_CODES[data]
-    word = np.repeat(np.arange(len(starts)), ends - starts)
-    at = np.arange(len(word)) + np.repeat(starts - np.r_[0, np.cumsum(ends - starts)[:-1]], ends - starts)
+    size = ends - starts
+    word = np.repeat(np.arange(len(starts)), size)
+    place = np.arange(len(word))
+    inside = data[place + np.repeat(starts - np.r_[0, np.cumsum(size)[:-1]][: len(size)], size)]
+    # All words in a row, each between two border marks.
+    codes = np.full(len(word) + 2 * len(starts), BORDER)
+    codes[place + 2 * word + 1] = FOLDED_CODES[inside]
+    last = np.cumsum(size + 2)
+    left = np.repeat(last, size + 2) - np.arange(len(codes))
+    owner = np.repeat(np.searchsorted(firsts, np.arange(len(starts)), "right") - 1, size + 2)
     rows, owners = [], []
-    owner = np.searchsorted(firsts, np.arange(len(starts)), "right") - 1
     for run in RUNS:
-        fits = at + run <= ends[word] if len(word) else np.zeros(0, bool)
-        begin = at[fits]
+        begin = np.flatnonzero(left >= run)
         rows.append((spans(codes, begin, begin + run) % np.uint64(ROWS)).astype(np.int32))
-        owners.append(owner[word[fits]])
+        owners.append(owner[begin])
+    # A word shorter than any run is one itself.
+    end = last[size + 2 < RUNS[0]]
+    begin = end - size[size + 2 < RUNS[0]] - 2
+    rows.append((spans(codes, begin, end) % np.uint64(ROWS)).astype(np.int32))
+    owners.append(owner[begin])
     return np.concatenate(rows), np.concatenate(owners)
 
 
-def counted(sample: list[tuple[str, int]]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Text, table row and number of runs, for a few texts at a time."""
+def distinct(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text and table row of every run, once for each text."""
+    row, owner = bags(column)
+    pair = np.unique(owner.astype(np.int64) * ROWS + row)
+    return (pair // ROWS).astype(np.int32), (pair % ROWS).astype(np.int32)
+
+
+def sample_runs(sample: list[tuple[str, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text and table row of every run, for a few texts at a time."""
     for at in range(0, len(sample), 50):
-        row, owner = bags(pa.array([text for text, _ in sample[at : at + 50]], pa.large_string()))
-        pair, count = np.unique(owner.astype(np.int64) * ROWS + row, return_counts=True)
-        yield pair // ROWS + at, pair % ROWS, count
+        owner, row = distinct(pa.array([text for text, _ in sample[at : at + 50]], pa.large_string()))
+        yield owner + np.int32(at), row
 
 
-def train(sample: list[tuple[str, int]], seed: int = 1) -> tuple[np.ndarray, float]:
+def train(sample: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
     """The trained model as one number for each row of the table, and a bias."""
     toxic = np.array([label for _, label in sample], np.float32)
     if len(set(toxic.tolist())) < 2:
         return np.zeros(ROWS, np.float32), -np.inf
-    # Only rows that tell the classes apart stay in the bags, by a chi-squared
-    # test of the number of texts of each class that have them.
-    texts, of_class = len(sample), toxic.sum(dtype=float)
-    having, with_class = np.zeros(ROWS, np.float32), np.zeros(ROWS, np.float32)
-    for owner, row, _ in counted(sample):
-        np.add.at(having, row, 1)
-        np.add.at(with_class, row, toxic[owner])
-    had = np.flatnonzero(having > 1)
-    n, m = having[had].astype(float), with_class[had]
-    spread = n * (texts - n) * of_class * (texts - of_class)
-    telling = np.zeros(ROWS, bool)
-    telling[had] = texts * (texts * m - n * of_class) ** 2 > LEAST_STRENGTH * spread
-    parts = [tuple(x[telling[row]] for x in (owner, row, count)) for owner, row, count in counted(sample)]
-    owner, row, count = (np.concatenate(x) for x in zip(*parts))
-    weight = (count / np.maximum(np.bincount(owner, count, texts), 1)[owner]).astype(np.float32)
-    used, row = np.unique(row, return_inverse=True)
-
-    rng = np.random.default_rng(seed)
-    table = rng.normal(0, 0.1, (len(used), DIMENSIONS)).astype(np.float32)
-    layer = rng.normal(0, 1, (DIMENSIONS, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
-    wanted = np.stack([1 - toxic, toxic], 1)
-    importance = (0.5 / np.maximum(wanted.mean(0), 1e-9))[toxic.astype(int)][:, None] / len(sample)
-    state = [[np.zeros_like(x), np.zeros_like(x)] for x in (table, layer, bias)]
+    owner, row = (np.concatenate(x) for x in zip(*sample_runs(sample)))
+    having = np.bincount(row, minlength=ROWS)
+    used = np.flatnonzero(having > 1)
+    kept = having[row] > 1
+    place = np.zeros(ROWS, np.int32)
+    place[used] = np.arange(len(used))
+    owner, row = owner[kept], place[row[kept]]
+
+    # Signed chi-squared value of the number of texts of each class.
+    texts, of_class = float(len(sample)), toxic.sum(dtype=float)
+    n, lean = having[used].astype(float), texts * np.bincount(row, toxic[owner], len(used)) - having[used] * of_class
+    strength = lean * np.abs(lean) / np.maximum(n * (texts - n), 1)
+    strength *= MOST_STRENGTH / max(np.abs(strength).max(initial=0), 1e-9)
+    weight = strength.astype(np.float32)[row]
+
+    importance = np.where(toxic > 0, 0.5 / of_class, 0.5 / (texts - of_class))
+    numbers, bias = np.zeros(len(used)), np.zeros(1)
+    state = [[np.zeros_like(x), np.zeros_like(x)] for x in (numbers, bias)]
     for step in range(1, STEPS + 1):
-        means = np.stack([np.bincount(owner, weight * table[row, d], len(sample)) for d in range(DIMENSIONS)], 1)
-        logits = means @ layer + bias
-        odds = np.exp(logits - logits.max(1, keepdims=True))
-        error = (odds / odds.sum(1, keepdims=True) - wanted) * importance
-        back = (error @ layer.T).astype(np.float32)
-        slopes = (
-            np.stack([np.bincount(row, weight * back[owner, d], len(used)) for d in range(DIMENSIONS)], 1),
-            means.T @ error,
-            error.sum(0),
-        )
-        for x, slope, (mean, square) in zip((table, layer, bias), slopes, state):  # Adam
+        odds = np.bincount(owner, weight * numbers[row], len(sample)) + bias
+        error = (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - toxic) * importance
+        slopes = np.bincount(row, weight * error[owner], len(used)) + DECAY * numbers, error.sum()
+        for x, slope, (mean, square), rate in zip((numbers, bias), slopes, state, (0.01, 0.05)):  # Adam
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            x -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-10)
-    numbers = np.zeros(ROWS, np.float32)
-    numbers[used] = table @ (layer[:, 1] - layer[:, 0])
-    return numbers, float(bias[1] - bias[0])
+            x -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    table = np.zeros(ROWS, np.float32)
+    table[used] = numbers * strength
+    return table, float(bias[0])
 
 
 def scores(model: tuple[np.ndarray, float], column: pa.Array) -> np.ndarray:
     numbers, bias = model
-    row, owner = bags(column)
-    found = numbers[row]
-    total = np.bincount(owner, found, len(column))
-    size = np.maximum(np.bincount(owner, found != 0, len(column)), 1)
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-(total / size + bias)))
+    owner, row = distinct(column)
+    total = np.bincount(owner, numbers[row], len(column))
+    return 1 / (1 + np.exp(-np.clip(total + bias, -500, 500)))
 
 
 def _scorer(held: Broadcast, text: str) -> Callable:

@@ -5,10 +5,11 @@ import random
 
 import expected
 import numpy as np
+import pyarrow as pa
 from conftest import DOCUMENTS
 
 import corpus_pipeline
-from quarry.llm import queries
+from quarry.llm import queries, toxicity
 from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.repeated_passages import remove_repeated_passages
 
@@ -114,6 +115,19 @@ def test_language_and_toxicity_on_held_out_documents(spark, folder, prose):
     assert out[603].predicted == 1 and out[601].predicted == 0
 
 
+def test_few_labels_and_rare_and_short_insults(prose):
+    # Insults made up for this test: a rare one, and one of three letters.
+    clean = [prose(40) for _ in range(400)]
+    sample = [(t, 0) for t in clean[:150]] + [(f"{t} grumblefoot", 1) for t in clean[150:280]]
+    sample += [(f"{t} snotwhistle", 1) for t in clean[280:292]] + [(f"{t} zqx", 1) for t in clean[292:300]]
+    model = toxicity.train(sample)
+    for insult in ("grumblefoot", "snotwhistle", "zqx"):
+        found = toxicity.scores(model, pa.array([f"{t} {insult}" for t in clean[300:]]))
+        assert (found > toxicity.scores(model, pa.array(clean[300:]))).all()
+    few = toxicity.train(sample[:20] + sample[150:170])
+    assert toxicity.scores(few, pa.array(["grumblefoot", "the"])).round().tolist() == [1, 0]
+
+
 def test_pipeline_keeps_clean_documents(spark, folder, prose):
     docs, labels = labelled(prose)
     item = prose(40)
