@@ -5,10 +5,12 @@ beside it ``benchmark``, ``labels`` or ``embeddings`` where the job needs them."
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, hash_ring, language_profiles, source_mix, toxicity, vector_search
+from quarry.llm import centroid_clusters, decontamination, hash_ring, language_profiles, prefix_trie, source_mix, toxicity, vector_search
 from quarry.llm.line_index import LineIndex
 from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.repeated_passages import remove_repeated_passages
@@ -140,3 +142,33 @@ def repeated_string_removal(spark: SparkSession, folder: str) -> DataFrame:
     occur more than once."""
     found = remove_repeated_strings(table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_nodes(turns: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations in ``turns`` (conv_id,
+    position, role, text), with what its shared turns save.
+
+    ``ends_sha256`` is the digest of the sorted ids, joined by commas, of the
+    conversations that end there."""
+    trie = prefix_trie.build_trie(turns)
+    digests = prefix_trie.list_digests(trie.ends)
+    nobody = F.lit(hashlib.sha256().hexdigest())
+    return trie.nodes.join(digests, prefix_trie.NODE, "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", *prefix_trie.SUMS, F.coalesce("ends_sha256", nobody).alias("ends_sha256")
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, and how far apart clusters are in all.
+
+    ``centroid_sha256`` is the digest of the centroid's components, joined by
+    commas."""
+    found = centroid_clusters.cluster_vectors(table(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in found.centroids.tolist()]
+    named = spark.createDataFrame(list(enumerate(digests)), "cluster int, centroid_sha256 string")
+    sums = materialize(found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")))
+    sums = sums.crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia"))).join(named, "cluster")
+    # one row a centroid
+    return found.members.join(F.broadcast(sums), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

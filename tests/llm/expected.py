@@ -2,6 +2,7 @@
 everything in memory and compare everything with everything."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -130,3 +131,47 @@ def near_duplicates(docs, length=4, least=80):
         for x in sets[doc]:
             holders[x].append(doc)
     return {doc: (len(sets[doc]), root(doc), root(doc) == doc) for doc in sets}
+
+
+def conversation_nodes(conversations):
+    """One tuple for each distinct beginning of ``conversations``, which maps ids
+    to lists of (role, text)."""
+    members = defaultdict(list)
+    for conv, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv)
+    children = defaultdict(list)
+    for node in members:
+        if node:
+            children[node[:-1]].append(node)
+    leaves, saved = {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        words = len(blank_words(node[-1][1])) if node else 0
+        leaves[node] = sum(leaves[x] for x in children[node]) or 1
+        saved[node] = (len(members[node]) - 1) * words + sum(saved[x] for x in children[node])
+    return sorted(
+        (
+            min(convs), len(node), min(members[node[:-1]]) if node else None, len(convs), len(children[node]), leaves[node],
+            saved[node], sha(",".join(str(c) for c in sorted(convs) if len(conversations[c]) == len(node))),
+        )
+        for node, convs in members.items()
+    )
+
+
+def clusters(vectors, k=40, rounds=5, dims=64):
+    """Cluster and squared distance of every usable vector of ``vectors`` (id,
+    components), and the final centroids."""
+    points = {i: [math.floor(256 * x) for x in v] for i, v in vectors if v and len(v) == dims and all(x is not None and math.isfinite(x) for x in v)}
+    centroids = [points[i] for i in sorted(points, key=lambda i: sha(f"2:{i}"))[:k]]
+
+    def assign():
+        apart = {i: [sum((a - b) ** 2 for a, b in zip(p, c)) for c in centroids] for i, p in points.items()}
+        return {i: (d.index(min(d)), min(d)) for i, d in apart.items()}
+
+    for _ in range(rounds):
+        found = assign()
+        for number in range(len(centroids)):
+            own = [points[i] for i, (c, _) in found.items() if c == number]
+            if own:
+                centroids[number] = [sum(x) // len(own) for x in zip(*own)]
+    return assign(), centroids
