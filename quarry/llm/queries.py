@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import centroid_clusters, decontamination, hash_ring, language_profiles, prefix_trie, source_mix, toxicity, vector_search
+from quarry.llm import centroid_clusters, decontamination, hash_ring, language_profiles, personal_data, prefix_trie, source_mix, toxicity, vector_search
 from quarry.llm.line_index import LineIndex
 from quarry.llm.near_duplicates import find_near_duplicates
 from quarry.llm.repeated_passages import remove_repeated_passages
@@ -172,3 +172,20 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return found.members.join(F.broadcast(sums), "cluster").select(
         F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has personal data, as ``kind:start:end`` in order, joined
+    by commas.  Counts and ``base_sha256`` tell what the strict rules find alone."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"), keep=["doc_id"])
+    ruled = F.filter("personal", lambda s: s["by_rule"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(ruled, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(ruled).cast("binary"), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans")
+    )

@@ -175,3 +175,23 @@ def clusters(vectors, k=40, rounds=5, dims=64):
             if own:
                 centroids[number] = [sum(x) // len(own) for x in zip(*own)]
     return assign(), centroids
+
+
+def personal_data(text):
+    """(kind, start, end) of what the patterns match and the tests let pass."""
+    found = []
+
+    def luhn(digits):
+        total = 0
+        for at, d in enumerate(map(int, reversed(digits))):
+            total += d if at % 2 == 0 else 2 * d - 9 * (d > 4)
+        return total % 10 == 0
+
+    for number, (kind, pattern, right) in enumerate([
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub("[ -]", "", m)) <= 19 and luhn(re.sub("[ -]", "", m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    ]):
+        found += [(m.start(), number, m.end(), kind) for m in re.finditer(pattern, text or "") if right(m[0])]
+    return [(kind, start, end) for start, _, end, kind in sorted(found)]
