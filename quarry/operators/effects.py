@@ -338,6 +338,30 @@ def evaluate(
     )
 
 
+def one_factor_errors(stats: FactorStats, grid: DataFrame, lam: str = "lambda") -> DataFrame:
+    """``grid`` with ``rmse`` of the first factor's effects on the table behind
+    ``stats``, from which they are fitted at each penalty.
+
+    The penalty keeps an effect short of the level's own mean.  What that costs is
+    added to the error without a penalty, so on any number of rows the error never
+    falls as the penalty rises."""
+    by, n, penalty = list(stats.by), F.col("n"), F.col(lam)
+    totals = stats.totals.select(
+        *by, F.col("n").alias("_n"), F.col("n_null").alias("_nn"), (F.col("sum_y") / F.col("n")).alias("_mu"), F.col("m2").alias("_m2")
+    )
+    level = _on(stats.levels.filter("factor_no = 1"), totals, stats.by).withColumn("_mean", F.col("sum_y") / n - F.col("_mu"))
+    best = materialize(
+        level.groupBy(*by, "_n", "_nn", "_m2").agg(F.sum(n * F.col("_mean") * F.col("_mean")).alias("_explained"))
+    )
+    models = grid.join(level, by) if by else grid.crossJoin(level)
+    short = F.col("_mean") * penalty / (n + penalty)
+    lost = models.groupBy(*grid.columns).agg(F.sum(n * short * short).alias("_lost"))
+    sse = F.greatest(F.col("_m2") - F.col("_explained"), F.lit(0.0)) + F.col("_lost")
+    return _on(lost, best, stats.by).select(
+        *grid.columns, F.when((F.col("_nn") == 0) & (F.col("_n") > 0), F.sqrt(sse / F.col("_n"))).alias("rmse")
+    )
+
+
 def predict(df: DataFrame, effects: DataFrame, factors: list[str], pred: str = "pred") -> DataFrame:
     """Add ``pred`` = mu + the effect of each factor's level to every row.
 

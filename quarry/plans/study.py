@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.effects import FactorStats, Fitted, evaluate, factor_stats, fit
+from quarry.operators.effects import FactorStats, Fitted, evaluate, factor_stats, fit, one_factor_errors
 from quarry.operators.split import IS_TEST, stratified_split
 from quarry.session import materialize, stored
 from quarry.sources import releases as R
@@ -135,8 +135,12 @@ class SalesStudy:
 
     @cached_property
     def _curves(self) -> DataFrame:
-        scored = evaluate(self.sweep_fit, self.train_stats, self._sweep_models())
-        return materialize(scored.select("target", "n_factors", "lambda", "rmse"))
+        columns = ["target", "n_factors", "lambda", "rmse"]
+        scored = evaluate(self.sweep_fit, self.train_stats, self._sweep_models().filter("n_factors > 1"))
+        single = one_factor_errors(self.train_stats, self._grid()).withColumn("n_factors", F.lit(1))
+        # without rows there is no level to tell the single factor's error by
+        slots = self._sweep_models().join(scored.select(columns).union(single.select(columns)), columns[:3], "left")
+        return materialize(slots.select(columns))
 
     @property
     def sweep_curves(self) -> DataFrame:

@@ -2,7 +2,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.effects import evaluate, factor_stats, fit, predict
+from quarry.operators.effects import FactorStats, evaluate, factor_stats, fit, one_factor_errors, predict
+from quarry.plans.study import lambda_grid
 
 
 FACTORS = ["Platform", "Genre", "Critic_Score", "User_Score", "Year_of_Release"]
@@ -78,3 +79,19 @@ def test_sweep_matches_row_by_row_oracle(spark, sf0001):
     assert ((got["rmse"] - want["rmse"]).abs() <= 1e-6).all()
     one = got[got.n_factors == 1]["rmse"].to_numpy()
     assert (one[1:] >= one[:-1] - 1e-12).all()
+
+
+def test_no_penalty_wins_with_one_factor_on_very_many_rows(spark):
+    """Levels of 100 million rows each, of which only the sums are made up."""
+    import random
+
+    rng = random.Random(3)
+    for _ in range(3):
+        levels = [(1, str(i), None, 100_000_000 + rng.randint(0, 10**7), rng.uniform(1e7, 5e7)) for i in range(31)]
+        n, total = sum(r[3] for r in levels), sum(r[4] for r in levels)
+        totals = spark.createDataFrame([(n, 0, total, n * rng.uniform(0.5, 2))], "n long, n_null long, sum_y double, m2 double")
+        table = spark.createDataFrame(levels, "factor_no int, level_text string, level_num double, n long, sum_y double")
+        stats = FactorStats(("Platform",), (), totals, table, table.limit(0))
+        curve = one_factor_errors(stats, lambda_grid(spark)).orderBy("lambda").toPandas()
+        assert len(curve) == 41 and curve.rmse.is_monotonic_increasing
+        assert curve["lambda"][curve.rmse == curve.rmse.min()].min() == 0
