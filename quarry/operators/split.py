@@ -60,8 +60,9 @@ def stratum_of(target: str) -> F.Column:
     return F.greatest(F.lit(1), F.size(F.filter("breaks", lambda b: b < y))).cast("int")
 
 
-def split_hash(key: str, seed: int) -> F.Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+def split_hash(key: str, seed: int | F.Column) -> F.Column:
+    seed = F.lit(seed) if isinstance(seed, int) else seed
+    return F.md5(F.concat(seed.cast("string"), F.lit(":"), F.col(key).cast("string")))
 
 
 def stratified_split(
@@ -76,34 +77,46 @@ def stratified_split(
 
     ``df`` is read several times (breaks, bucket counts, assignment), so pass
     a stored table.  ``key`` must be unique and not NULL."""
-    frac = Fraction(str(test_fraction))
     breaks = materialize(quantile_breaks(df, target, approx_rank_error))
     rows = df.crossJoin(F.broadcast(breaks)).withColumn(STRATUM, stratum_of(target))
+    return _mark_tests(rows, key, test_fraction, F.lit(seed), []).select(*df.columns, STRATUM, IS_TEST)
+
+
+def repeated_splits(df: DataFrame, target: str, key: str, seeds: list[int], test_fraction: float = 0.2) -> DataFrame:
+    """Every row of ``df`` once for each of ``seeds``, with ``seed`` and the columns
+    of :func:`stratified_split`.  All splits share the strata and each scan."""
+    breaks = materialize(quantile_breaks(df, target))
+    rows = df.crossJoin(F.broadcast(breaks)).withColumn(STRATUM, stratum_of(target))
+    rows = rows.withColumn("seed", F.explode(F.array(*map(F.lit, seeds))))
+    return _mark_tests(rows, key, test_fraction, F.col("seed"), ["seed"]).select(*df.columns, "seed", STRATUM, IS_TEST)
+
+
+def _mark_tests(rows: DataFrame, key: str, test_fraction: float, seed: F.Column, by: list[str]) -> DataFrame:
+    """``rows`` with ``is_test``, chosen anew in each block of the ``by`` columns."""
+    frac, stratum = Fraction(str(test_fraction)), [*by, STRATUM]
     place = F.struct(split_hash(key, seed).alias("hash"), F.col(key).alias("key"))
-    placed = rows.select(STRATUM, place.alias("_place")).withColumn(
+    placed = rows.select(*stratum, place.alias("_place")).withColumn(
         "_bucket", F.substring("_place.hash", 1, HASH_PREFIX_CHARS)
     )
 
-    counts = placed.groupBy(STRATUM, "_bucket").agg(F.count("*").alias("_n"))
-    in_stratum = Window.partitionBy(STRATUM)
+    counts = placed.groupBy(*stratum, "_bucket").agg(F.count("*").alias("_n"))
+    in_stratum = Window.partitionBy(*stratum)
     before = in_stratum.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     m = F.sum("_n").over(in_stratum)
     # ceil(frac * m) in exact integer arithmetic
     quota = F.floor((m * frac.numerator + (frac.denominator - 1)) / frac.denominator)
     take = quota - F.coalesce(F.sum("_n").over(before), F.lit(0))
     # one bucket per stratum
-    last = counts.select(STRATUM, "_bucket", "_n", take.alias("_take")).filter("_take between 1 and _n")
+    last = counts.select(*stratum, "_bucket", "_n", take.alias("_take")).filter("_take between 1 and _n")
     number = F.row_number().over(in_stratum.orderBy("_place"))
     cuts = (
-        placed.join(F.broadcast(last), [STRATUM, "_bucket"])
+        placed.join(F.broadcast(last), [*stratum, "_bucket"])
         .withColumn("_number", number)
         .filter("_number = _take")
-        .select(STRATUM, F.col("_place").alias("_cut"))
+        .select(*stratum, F.col("_place").alias("_cut"))
     )
-    return (
-        rows.join(F.broadcast(materialize(cuts)), STRATUM, "left")
-        .withColumn(IS_TEST, F.coalesce(place <= F.col("_cut"), F.lit(False)))
-        .select(*df.columns, STRATUM, IS_TEST)
+    return rows.join(F.broadcast(materialize(cuts)), stratum, "left").withColumn(
+        IS_TEST, F.coalesce(place <= F.col("_cut"), F.lit(False))
     )
 
 

@@ -6,6 +6,8 @@ session's checkpoint directory."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from quarry.functions.stats import approx_quantiles
 from quarry.operators.clean import CLEAN_RELEASES_SQL_CTE, add_tier, one_per_key
 from quarry.operators.describe import column_summaries, correlations, histogram, missing_counts, numeric_columns, six_numbers
 from quarry.operators.order import first_rows, positions, top_with_ties
+from quarry.operators.profile import profile_table
 from quarry.operators.split import IS_TEST, SPLIT_SQL_CTE, STRATUM, quantile_breaks, stratum_report
 from quarry.plans.tables import clean_table, output_dir, rounded, split_table, write_table
 from quarry.session import materialize
@@ -250,6 +253,15 @@ def histogram_table(train: DataFrame) -> DataFrame:
     return rounded(out)
 
 
+PROFILED_TABLES = ["release_updates", "part", "orders", "lineitem"]
+
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Summaries and correlations of whatever numeric columns the tables have."""
+    profiles = [profile_table(R.read_table(spark, root, name), name) for name in PROFILED_TABLES]
+    return rounded(reduce(DataFrame.unionByName, profiles))
+
+
 def train_correlations(spark: SparkSession, root: str) -> DataFrame:
     return correlation_table(_train(spark, root))
 

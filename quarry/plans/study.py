@@ -229,6 +229,23 @@ class SalesStudy:
         return self._out(board.select("target", "model_no", "method", "lambda", "rmse"))
 
 
+class RepeatedStudy(SalesStudy):
+    """The study on several splits of ``repeated_splits``.  Each split is a block of
+    the statistics, so all are fitted, swept and scored together; results carry the
+    seed as text in ``target``."""
+
+    def __init__(self, splits: DataFrame, seeds: list[int], target: str = R.TARGET, factors: list[str] = R.FACTORS):
+        super().__init__(splits, [str(seed) for seed in seeds], factors, split=splits)
+        self._predicted = target
+
+    def _out(self, df: DataFrame) -> DataFrame:
+        return df
+
+    def _stacked(self, test: bool) -> DataFrame:
+        rows = self.test if test else self.train
+        return rows.select(*self.factors, F.col("seed").cast("string").alias("target"), F.col(self._predicted).cast("double").alias("y"))
+
+
 def best_model(leaderboard: DataFrame) -> DataFrame:
     """The lowest-error row, comparing RMSE rounded to 6 decimals so that
     models equal up to floating-point noise tie; ties go to the smaller
