@@ -40,7 +40,7 @@ COORDINATES = BANDS * BAND_ROWS
 # for a true similarity of 0.8 it lies more than four standard deviations off.
 LEAST_AGREEMENT = 0.6
 # Signatures, and bytes of text, that are compared in one task at once.
-PIECE_SIGNATURES = 2000
+PIECE_SIGNATURES = 50_000
 PIECE_BYTES = 8 << 20
 
 SETS = StructType(
@@ -101,56 +101,75 @@ def describe_sets(docs: DataFrame, keep: list[str], text: str, length: int) -> D
     return map_texts(docs, text, keep, SETS, lambda: score)
 
 
-def hanging_together(near: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """Links from every row to the smallest id that it is connected with."""
-    order = np.argsort(ids, kind="stable")
-    near, ids = near[order][:, order], ids[order]
-    np.fill_diagonal(near, True)
-    label, before = np.arange(len(ids)), None
-    while not np.array_equal(label, before):
-        before = label
-        label = np.where(near, label, len(ids)).min(1, initial=len(ids))
-        label = label[label]
-    linked = label != np.arange(len(ids))
-    return pa.table({"a": ids[linked], "b": ids[label[linked]]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+class Signatures:
+    """Signatures that are still to be linked with one of the rows searched."""
+
+    def __init__(self, coded: list[bytes]):
+        self.all = self.left = np.frombuffer(b"".join(coded), np.uint32).reshape(-1, COORDINATES)
+
+    def near(self, row: int) -> np.ndarray:
+        return (self.left == self.all[row]).sum(1) >= LEAST_AGREEMENT * COORDINATES
+
+    def keep(self, rows: np.ndarray) -> None:
+        self.left = self.left[rows]
+
+
+class ShingleSets:
+    """Full sets, in the same way, with the shingles of all in one row."""
+
+    def __init__(self, texts: pa.Array, length: int, least: int):
+        found, self.firsts = shingles(texts, length)
+        kinds, self.all = np.unique(found, return_inverse=True)
+        self.least, self.wanted = least, np.zeros(len(kinds) + 1, bool)
+        self.left, self.sizes = self.all, np.diff(self.firsts)
+
+    def near(self, row: int) -> np.ndarray:
+        own = self.all[self.firsts[row] : self.firsts[row + 1]]
+        self.wanted[own] = True
+        sums = np.r_[0, np.cumsum(self.wanted[self.left])]
+        self.wanted[own] = False
+        ends = np.cumsum(self.sizes)
+        shared = sums[ends] - sums[ends - self.sizes]
+        return 100 * shared >= self.least * (len(own) + self.sizes - shared)
+
+    def keep(self, rows: np.ndarray) -> None:
+        self.left, self.sizes = self.left[np.repeat(rows, self.sizes)], self.sizes[rows]
+
+
+def hanging_together(ids: np.ndarray, rows: Signatures | ShingleSets) -> pa.Table:
+    """Links from every row to the smallest id that it is connected with.  ``ids``
+    rise.
+
+    From the smallest id on, all rows near it are taken out, then those near these,
+    until no more are found.  What is taken out needs no comparison with the others
+    that were, so a large family of copies costs little more than one comparison of
+    each with the first, and memory grows with the rows, not with their pairs."""
+    left, links = np.arange(len(ids)), []
+    while len(left):
+        head, searched = left[0], [left[0]]
+        rows.keep(left != head)
+        left = left[1:]
+        while searched and len(left):
+            near = rows.near(searched.pop())
+            if near.any():
+                links.append(np.stack([ids[left[near]], np.full(near.sum(), ids[head])]))
+                searched.extend(left[near].tolist())
+                rows.keep(~near)
+                left = left[~near]
+    a, b = np.concatenate(links, 1) if links else np.zeros((2, 0), np.int64)
+    return pa.table({"a": a, "b": b}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
 def _agreeing(table: pa.Table) -> pa.Table:
-    ids = table.column("head").to_numpy()
-    marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(-1, COORDINATES)
-    equal = np.zeros((len(ids), len(ids)), np.uint8)
-    for column in marks.T:
-        equal += column[:, None] == column
-    return hanging_together(equal >= LEAST_AGREEMENT * COORDINATES, ids)
+    table = table.sort_by("head")
+    return hanging_together(table.column("head").to_numpy(), Signatures(table.column("signature").to_pylist()))
 
 
 def _similar(table: pa.Table, length: int, least: int) -> pa.Table:
     """Links between sets by their full intersections and unions."""
-    table = table.combine_chunks()
-    ids = table.column("head").to_numpy()
-    found, firsts = shingles(table.column("text").combine_chunks() if len(table) else pa.array([], pa.string()), length)
-    owner = np.repeat(np.arange(len(ids)), np.diff(firsts))
-    kinds, kind = np.unique(found, return_inverse=True)
-    # Shingles held by the same sets count together.
-    holders = np.zeros(len(kinds), np.uint64)
-    np.add.at(holders, kind, mix(owner.astype(np.uint64) + np.uint64(1)))
-    _, example, group, count = np.unique(holders, return_index=True, return_inverse=True, return_counts=True)
-    held = np.bincount(kind, minlength=len(kinds))[example]
-    shared = np.zeros((len(ids), len(ids)))
-    wanted = np.flatnonzero(held > 1)
-    column_of = np.full(len(count), -1)
-    column_of[wanted] = np.arange(len(wanted))
-    stands_for = np.zeros(len(kinds), bool)
-    stands_for[example] = True
-    use = stands_for[kind] & (column_of[group[kind]] >= 0)
-    rows, columns = owner[use], column_of[group[kind[use]]]
-    for at in range(0, len(wanted), 4096):
-        here = (columns >= at) & (columns < at + 4096)
-        block = np.zeros((len(ids), min(4096, len(wanted) - at)), np.float32)
-        block[rows[here], columns[here] - at] = 1
-        shared += (block * count[wanted[at : at + 4096]]) @ block.T
-    sizes = np.diff(firsts)
-    return hanging_together(100 * shared >= least * (sizes[:, None] + sizes - shared), ids)
+    table = table.sort_by("head").combine_chunks()
+    texts = table.column("text").combine_chunks() if len(table) else pa.array([], pa.string())
+    return hanging_together(table.column("head").to_numpy(), ShingleSets(texts, length, least))
 
 
 def families(heads: DataFrame) -> DataFrame:

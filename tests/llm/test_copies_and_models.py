@@ -2,6 +2,7 @@
 against their plain versions or held-out rows.  All texts are invented."""
 
 import random
+import tracemalloc
 
 import expected
 import numpy as np
@@ -9,8 +10,8 @@ import pyarrow as pa
 from conftest import DOCUMENTS
 
 import corpus_pipeline
-from quarry.llm import queries, toxicity
-from quarry.llm.near_duplicates import find_near_duplicates
+from quarry.llm import language_profiles, queries, toxicity
+from quarry.llm.near_duplicates import ShingleSets, find_near_duplicates, hanging_together
 from quarry.llm.repeated_passages import remove_repeated_passages
 
 
@@ -148,3 +149,53 @@ def test_pipeline_keeps_clean_documents(spark, folder, prose):
     assert not {700, 701} & set(ids) or 0 in toxic and ids.count(701) == 1
     final = corpus_pipeline.run(spark, path)
     assert final.count() > 0 and "shard" in final.columns
+
+
+def test_linked_sets_hang_together():
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words[at : at + 20]) for at in range(20)]  # each links with the next few only
+    texts += [edited(" ".join(words), rng, 0.1) for _ in range(40)] + [" ".join(rng.choices(words, k=25)) for _ in range(60)]
+    rng.shuffle(texts)
+    want = expected.near_duplicates(list(enumerate(texts)), length=1)
+    links = hanging_together(np.arange(len(texts)), ShingleSets(pa.array(texts), 1, 80)).to_pylist()
+    assert {r["a"]: r["b"] for r in links} == {i: component for i, (_, component, kept) in want.items() if not kept}
+
+
+def test_very_large_family_of_near_copies(spark, prose):
+    page = prose(24)
+    docs = spark.range(50_000).selectExpr("id as doc_id", f"concat('No results for ', hash(id), ' ', '{page}') as text")
+    found = find_near_duplicates(docs, length=1)
+    assert found.groupBy("component").count().collect() == [(0, 50_000)]
+
+
+def test_languages_with_very_many_letters(monkeypatch):
+    rng = random.Random(5)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(300)) for _ in range(1000)] + ["plain text", None, "12"]
+    tracemalloc.start()
+    vectors, known = language_profiles.text_vectors(texts)
+    assert tracemalloc.get_traced_memory()[1] < 1e9
+    tracemalloc.stop()
+    assert known.tolist() == [True] * 1001 + [False] * 2
+    monkeypatch.setattr(language_profiles, "GRAMS", 1 << 30)
+    few = texts[:20] + texts[-3:]
+    whole, _ = language_profiles.text_vectors(few)
+    assert np.allclose(vectors[[*range(20), -3, -2, -1]], whole, atol=1e-3)
+
+
+def test_empty_tables_and_clashing_columns(spark, folder, prose):
+    path = folder(documents=([], DOCUMENTS), labels=([], "doc_id long, quality int, toxic int"), benchmark=([], "item_id long, text string"),
+                  embeddings=([], "vec_id long, embedding array<float>"))
+    jobs = [queries.repeated_passage_removal, queries.benchmark_passages, queries.document_languages, queries.repeated_string_removal,
+            queries.near_duplicate_groups, queries.document_toxicity, queries.nearest_embeddings, corpus_pipeline.run]
+    assert [job.__name__ for job in jobs if not job(spark, path).isEmpty()] == []
+
+    names = ["toxicity", "n_words", "spans", "items", "size", "times", "source_size", "target", "component", "id", "shard"]
+    docs = [(i, prose(50), "s", *[f"{name} {i}" for name in names]) for i in range(40)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, source string, " + ", ".join(f"{name} string" for name in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, path)
+        assert kept.columns == docs.columns, name
+        assert sorted(set(kept.collect())) == sorted(docs.collect()), name
+    last = corpus_pipeline.STAGES[-1][1](spark, docs, path)
+    assert sorted(last.drop("shard").collect()) == sorted(docs.drop("shard").collect()) and dict(last.dtypes)["shard"] == "int"
