@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quarry.session import materialize
 
@@ -128,6 +129,17 @@ def _change_filter(key: tuple, old: pd.DataFrame, changes: pd.DataFrame) -> pd.D
     return pd.DataFrame({"shard": [key[0]], "filter": [known]})
 
 
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Each text without the lines at the dropped positions, in one pass."""
+    return pd.Series([text and _cut(text, places) for text, places in zip(texts, dropped)], dtype=object)
+
+
+def _cut(text: str, places: np.ndarray) -> str:
+    gone = set(places.tolist())
+    return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+
+
 @dataclasses.dataclass(frozen=True)
 class LineIndex:
     """``counts`` (line, docs) with the number of documents for every digest of
@@ -153,7 +165,9 @@ class LineIndex:
 
     def _changed(self, docs: DataFrame, text: str, sign: int) -> LineIndex:
         keys = F.filter(F.transform(lines_of(text), line_key), lambda key: F.length(key) >= self.min_length)
-        lines = docs.select(F.explode(F.array_distinct(F.transform(keys, _digest))).alias("line"))
+        # distinct as text, which Spark looks up by hash; binary values it compares with each other
+        named = F.array_distinct(F.transform(keys, lambda key: F.md5(key.cast("binary"))))
+        lines = docs.select(F.explode(named).alias("line")).select(F.unhex("line").alias("line"))
         delta = lines.groupBy("line").agg((F.count("*") * sign).alias("delta"))
         counts = materialize(
             self.counts.withColumn("delta", F.lit(0).cast("long"))
@@ -193,9 +207,9 @@ class LineIndex:
     def common_lines(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """``dropped``, the positions of common lines from 0, for every document
         that has any, by ``id`` and the hash ``version`` of its text."""
-        lines = docs.select(
-            F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), F.posexplode(lines_of(text)).alias("at", "body")
-        ).withColumn("body", line_key(F.col("body")))
+        # the hash once for each text, before it becomes many rows
+        split = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"), lines_of(text).alias("lines"))
+        lines = split.select("id", "version", F.posexplode("lines").alias("at", "body")).withColumn("body", line_key(F.col("body")))
         lines = lines.filter(F.length("body") >= self.min_length).select("id", "version", "at", _digest(F.col("body")).alias("line"))
         common = self.counts.filter(F.col("docs") >= self.min_docs)
         found = self._possible(lines).join(common, "line", "left_semi")
@@ -209,11 +223,10 @@ class LineIndex:
         rows = docs.drop("n_lines", "n_dropped", "kept").withColumn("_version", F.xxhash64(text))
         found = found.toDF("_id", "_found", "_dropped")
         same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_found"))
-        dropped = F.coalesce("_dropped", F.array().cast("array<int>"))
-        kept = F.filter(lines_of(text), lambda line, at: ~F.array_contains(dropped, at))
         results = {
             "n_lines": F.size(lines_of(text)).cast("long"),
-            "n_dropped": F.size(dropped).cast("long"),
-            "kept": F.array_join(kept, "\n"),
+            "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"),
+            # only texts that lose lines are sent to Python
+            "kept": F.coalesce(_without(F.when(F.col("_dropped").isNotNull(), F.col(text)), "_dropped"), text, F.lit("")),
         }
         return rows.join(found, same, "left").withColumns(results).drop("_version", "_id", "_found", "_dropped")

@@ -1,6 +1,7 @@
 """Benchmark passages, common lines, source mixing and sharding against their
 plain versions.  All texts are invented."""
 
+import time
 from collections import Counter, defaultdict
 
 import expected
@@ -136,3 +137,31 @@ def test_empty_tables(spark, folder):
     path = folder(documents=([], DOCUMENTS))
     for job in (queries.sharded_documents, queries.mixed_sources, queries.common_line_removal):
         assert job(spark, path).count() == 0
+
+
+def test_texts_of_very_many_common_lines(spark):
+    text = "\n".join(f"line {i}" for i in range(100_000))
+    docs = spark.createDataFrame([(i, f"{text}\nown {i}") for i in range(12)], "doc_id long, text string")
+    start = time.time()
+    cleaned = LineIndex.empty(spark).add(docs).clean(docs).select("doc_id", "kept", "n_dropped").collect()
+    assert {(r.kept, r.n_dropped) for r in cleaned} == {(f"own {i}", 100_000) for i in range(12)}
+    assert time.time() - start < 100
+
+
+def test_copies_share_a_shard_if_they_fit(spark, prose):
+    texts = [prose(30) for _ in range(6000)]
+    total = sum(len(t.encode()) + 8 for t in texts)
+    page = prose(30)
+    some, many = int(0.3 * total / 24 / len(page.encode())), int(0.5 * total / len(page.encode()))
+    texts += [page] * some + [page.upper()] * many
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = hash_ring.assign_shards(docs, 24).select("text", "shard").collect()
+    assert len({r.shard for r in rows if r.text == page}) == 1
+    spread = defaultdict(set)
+    for r in rows:
+        spread[r.text].add(r.shard)
+    assert all(len(shards) == 1 for text, shards in spread.items() if text != page.upper())
+    sizes = Counter()
+    for r in rows:
+        sizes[r.shard] += len(r.text.encode()) + 8
+    assert len(sizes) == 24 and max(sizes.values()) < 1.05 * sum(sizes.values()) / 24
