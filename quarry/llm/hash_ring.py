@@ -8,14 +8,15 @@ times its even part of all bytes, and since only the overflow of full shards
 goes further, most documents keep their shard when shards or documents are
 added.
 
-Equal texts share a cell and so a shard.  A cell that holds too much for that
-(one text may fill a third of the table) is split into parts by document id, and
-the parts are placed separately.  All placing works on the table of cells, whose
+Equal texts share a cell and so a shard.  A text whose copies take up much of a
+shard gets a cell of its own.  Only if they are too many for one shard (one text may
+fill a third of the table) are they split into parts by document id, which are placed
+separately.  All placing works on the table of cells, whose
 size does not depend on the data; documents are read once to fill it and then
 look up their shard in it.
 
 A null text counts as empty.  Repeated rows go to the same shard unless their
-cell is split.  On a few documents sizes can only be as even as single documents
+text is split.  On a few documents sizes can only be as even as single documents
 allow.  An empty table gives an empty result."""
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ from quarry.session import materialize
 CELLS = 1 << 14
 VIRTUAL_NODES = 256
 SLACK = 0.001
-# A cell with more than this part of a shard's bytes or rows is split, into
-# parts a sixteenth as large.
-SPLIT_ABOVE = 1 / 8
+# A text with more than this part of a shard's bytes or rows gets a cell of its own.
+# Its rows are numbered in parts a sixteenth of a shard large.
+OWN_CELL_ABOVE = 1 / 8
+NUMBERED_PART = 1 / 16
 # Bytes that a document takes beside its text.
 ROW_BYTES = 8
 
@@ -48,6 +50,10 @@ def _cell(text: str) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(CELLS)).cast("int")
 
 
+def _name(text: str) -> Column:
+    return F.xxhash64(F.lit("text"), F.coalesce(text, F.lit("")))
+
+
 def _part(doc_id: str, parts: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit("part"), F.col(doc_id)), parts).cast("int")
 
@@ -109,17 +115,28 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     """All columns of ``docs`` with ``shard`` (0 to ``shards - 1``), and
     ``_cell``, ``_part`` and ``_first_slot`` for :func:`number_slots`.  An input
     column named ``shard`` is replaced."""
-    sized = docs.select(F.col(doc_id).alias("id"), _cell(text).alias("cell"), document_bytes(text).alias("bytes"))
+    sized = docs.select(F.col(doc_id).alias("id"), _cell(text).alias("cell"), _name(text).alias("name"), document_bytes(text).alias("bytes"))
     sized = materialize(sized)
     sums = [F.sum("bytes").alias("bytes"), F.count("*").alias("rows")]
     by_cell = materialize(sized.groupBy("cell").agg(*sums))
     total = by_cell.agg(F.sum("bytes"), F.sum("rows")).first()
-    over = F.greatest(*[F.col(c) / F.lit((n or 1) / shards * SPLIT_ABOVE) for c, n in zip(("bytes", "rows"), total)])
-    parts = by_cell.select("cell", F.when(over > 1, F.ceil(over * 16)).otherwise(1).cast("int").alias("parts"))
-    # At most one row a cell, and the number of cells is fixed.
-    parts = F.broadcast(materialize(parts))
-    cells = sized.join(parts, "cell").groupBy("cell", _part("id", F.col("parts")).alias("part")).agg(*sums)
-    placed = place_cells(cells, shards, slack)
+    filled = [F.col(c) / F.lit((n or 1) / shards) for c, n in zip(("bytes", "rows"), total)]
+    most = F.greatest(*filled)
+    # Few cells can be so full, and few texts.
+    full = F.broadcast(by_cell.filter(most > OWN_CELL_ABOVE).select("cell"))
+    large = sized.join(full, "cell", "left_semi").groupBy("name").agg(*sums).filter(most > OWN_CELL_ABOVE)
+    number = (F.row_number().over(Window.orderBy("name")) + CELLS - 1).cast("int")
+    parts = F.ceil(most / NUMBERED_PART).cast("int")
+    large = F.broadcast(materialize(large.select("name", number.alias("own"), parts.alias("parts"), (filled[0] > 1).alias("split"))))
+    cells = sized.join(large, "name", "left").withColumns(
+        {"cell": F.coalesce("own", "cell"), "part": _part("id", F.coalesce("parts", F.lit(1))), "split": F.coalesce("split", F.lit(False))}
+    )
+    cells = materialize(cells.groupBy("cell", "part", "split").agg(*sums))
+    # All parts of a text go to one shard, unless they don't fit.
+    together = F.when(F.col("split"), F.col("part")).otherwise(0)
+    units = cells.withColumn("unit", together).groupBy("cell", "unit").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
+    placed = place_cells(units.withColumnRenamed("unit", "part"), shards, slack).select("cell", F.col("part").alias("unit"), "shard")
+    placed = cells.withColumn("unit", together).join(F.broadcast(placed), ["cell", "unit"])
     before = Window.partitionBy("shard").orderBy("cell", "part").rowsBetween(Window.unboundedPreceding, -1)
     slots = placed.withColumn("first_slot", F.coalesce(F.sum("rows").over(before), F.lit(0)))
     lookup = slots.select(
@@ -127,11 +144,11 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     )
     return (
         docs.drop("shard", "_cell", "_part", "_first_slot")
-        .withColumn("_cell", _cell(text))
-        .join(parts.toDF("_cell", "_parts"), "_cell")
-        .withColumn("_part", _part(doc_id, F.col("_parts")))
+        .withColumn("_name", _name(text))
+        .join(large.select(F.col("name").alias("_name"), F.col("own").alias("_own"), F.col("parts").alias("_parts")), "_name", "left")
+        .withColumns({"_cell": F.coalesce("_own", _cell(text)), "_part": _part(doc_id, F.coalesce("_parts", F.lit(1)))})
         .join(F.broadcast(lookup), ["_cell", "_part"])
-        .drop("_parts")
+        .drop("_name", "_own", "_parts")
     )
 
 
