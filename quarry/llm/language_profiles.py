@@ -28,6 +28,8 @@ from quarry.llm.texts import map_texts, mix
 DIMENSIONS = 512
 # Sample texts of each language that are enough, about.
 SAMPLE = 1500
+# Different runs of letters that are bundled at once.
+GRAMS = 8192
 UNKNOWN = "und"
 RESULTS = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType())])
 
@@ -56,12 +58,22 @@ def text_vectors(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     grams = (code[:-2] * size + code[1:-1]) * size + code[2:]
     inside = (owner[:-2] == owner[2:]) & ~((code[1:-1] == 0) & has_gap)
     kinds, gram = np.unique(grams[inside], return_inverse=True)
-    counts = np.bincount(owner[:-2][inside] * len(kinds) + gram, minlength=len(texts) * len(kinds))
+    owner = owner[:-2][inside]
     vectors = letter_vectors(alphabet)
-    first, second, third = kinds // size // size, kinds // size % size, kinds % size
-    bound = np.roll(vectors, 2, 1)[first] * np.roll(vectors, 1, 1)[second] * vectors[third]
-    counts = counts.reshape(len(texts), len(kinds)).astype(np.float32)
-    return counts @ bound, counts.any(1)
+    turned, twice = np.roll(vectors, 1, 1), np.roll(vectors, 2, 1)
+    bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for at in range(0, len(kinds), GRAMS):  # languages with many signs have very many runs
+        part = kinds[at : at + GRAMS]
+        bound = twice[part // size // size] * turned[part // size % size] * vectors[part % size]
+        here = slice(None) if len(kinds) <= GRAMS else (gram >= at) & (gram < at + GRAMS)
+        own, found = owner[here], gram[here] - at
+        if len(own) > 4 * len(part):
+            counts = np.bincount(own * len(part) + found, minlength=len(texts) * len(part))
+            bundled += counts.reshape(len(texts), len(part)).astype(np.float32) @ bound
+        else:  # most occur once
+            heads = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
+            bundled[own[heads]] += np.add.reduceat(bound[found], heads)
+    return bundled, np.bincount(owner, minlength=len(texts)) > 0
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
