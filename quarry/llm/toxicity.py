@@ -40,7 +40,7 @@ DIMENSIONS = 8
 # Sample texts of each class that are enough, about, and bytes of the longest one that
 # is learnt from.
 SAMPLE = 1500
-LONGEST = 1 << 16
+LONGEST = 1 << 14
 STEPS = 100
 RATE = 0.05
 # Weight that every run has besides its chi-squared value, and pull towards zero.
