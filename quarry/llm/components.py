@@ -35,12 +35,14 @@ def connected(links: DataFrame) -> DataFrame:
     return down.toDF("node", "component")
 
 
-def pieces(rows: DataFrame, group: str, item: str, weight: Column, limit: int) -> DataFrame:
-    """``rows`` with ``piece``, such that any two rows of a group meet in a
-    piece and no piece weighs much more than ``limit``.
+def dealt(rows: DataFrame, group: str, item: str, weight: Column, limit: int) -> DataFrame:
+    """``rows`` with ``pieces``, the names of the pieces of its group that each
+    belongs to, such that any two rows of a group meet in a piece and no piece
+    weighs much more than ``limit``.
 
     A group within the limit is one piece.  A larger one is dealt into parts of
-    half the limit, and every two parts make a piece."""
+    half the limit, and every two parts make a piece.  ``rows`` are best narrow;
+    texts can be joined to the result."""
     weighed = rows.withColumn("_weight", weight.cast("long"))
     total = weighed.groupBy(group).agg(F.ceil(2 * F.sum("_weight") / limit).cast("int").alias("_parts"))
     part = F.pmod(F.xxhash64(item), F.col("_parts")).cast("int")
@@ -50,6 +52,11 @@ def pieces(rows: DataFrame, group: str, item: str, weight: Column, limit: int) -
     return (
         weighed.join(total, group)
         .withColumn("_part", part)
-        .withColumn("piece", F.explode(F.when(F.col("_parts") > 2, names).otherwise(alone)))
+        .withColumn("pieces", F.when(F.col("_parts") > 2, names).otherwise(alone))
         .drop("_weight", "_parts", "_part")
     )
+
+
+def pieces(rows: DataFrame, group: str, item: str, weight: Column, limit: int) -> DataFrame:
+    """One row for each ``piece`` that a row of ``rows`` is dealt to."""
+    return dealt(rows, group, item, weight, limit).withColumn("piece", F.explode("pieces")).drop("pieces")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from quarry.llm.components import connected, pieces
+from quarry.llm.components import connected, dealt, pieces
 from quarry.llm.texts import FOLDED_CODES, map_texts, mix, spans, utf8, words
 from quarry.session import materialize
 
@@ -181,9 +181,9 @@ def families(heads: DataFrame) -> DataFrame:
     members = [F.min("head").alias("low"), F.max("head").alias("high"), F.bit_xor(F.xxhash64("head")).alias("all")]
     shared = bands.groupBy("band").agg(F.count("*").alias("n"), *members)
     chosen = shared.filter("n > 1").groupBy("n", "low", "high", "all").agg(F.min("band").alias("band")).select("band")
-    met = bands.join(chosen, "band").join(heads.select("head", "signature"), "head")
-    dealt = pieces(met, "band", "head", F.lit(1), PIECE_SIGNATURES)
-    return connected(dealt.groupBy("band", "piece").applyInArrow(_agreeing, LINKS))
+    met = pieces(bands.join(chosen, "band"), "band", "head", F.lit(1), PIECE_SIGNATURES)
+    coded = met.join(heads.select("head", "signature"), "head")
+    return connected(coded.groupBy("band", "piece").applyInArrow(_agreeing, LINKS))
 
 
 def find_near_duplicates(
@@ -192,15 +192,17 @@ def find_near_duplicates(
     """``id``, ``n_shingles`` and ``component``, the smallest id that it is
     linked with in any number of steps, for every row of ``docs``."""
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    sets = materialize(describe_sets(texts, ["id"], "text", length))
+    sized = texts.withColumn("n_bytes", F.octet_length("text"))
+    sets = materialize(describe_sets(sized, ["id", "n_bytes"], "text", length))
     same = ["n_shingles", "set_a", "set_b"]
-    heads = sets.filter("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("head"), F.first("signature").alias("signature"))
-    heads = materialize(heads)
+    chosen = [F.min("id").alias("head"), F.max("n_bytes").alias("n_bytes"), F.first("signature").alias("signature")]
+    heads = materialize(sets.filter("n_shingles > 0").groupBy(*same).agg(*chosen))
     family = families(heads)
     members = family.union(family.select("component", "component").distinct()).toDF("head", "family")
-    bodies = texts.join(members, F.col("id") == F.col("head")).select("family", "head", "text").dropDuplicates(["head"])
-    dealt = pieces(bodies, "family", "head", F.octet_length("text"), PIECE_BYTES)
-    linked = dealt.groupBy("family", "piece").applyInArrow(
+    # dealt before the texts are joined, so that these are moved as seldom as can be
+    places = dealt(members.join(heads.select("head", "n_bytes"), "head"), "family", "head", F.col("n_bytes"), PIECE_BYTES)
+    bodies = texts.join(places, F.col("id") == F.col("head")).select("family", "pieces", "head", "text").dropDuplicates(["head"])
+    linked = bodies.withColumn("piece", F.explode("pieces")).groupBy("family", "piece").applyInArrow(
         lambda table: _similar(table.select(["head", "text"]), length, least), LINKS
     )
     component = connected(linked).toDF("head", "component")
@@ -220,5 +222,7 @@ def drop_near_duplicates(
     others = found.filter("id != component").select(F.col("id").alias(doc_id)).distinct()
     repeated = found.groupBy("id").count().filter("count > 1 and id is not null").select(F.col("id").alias(doc_id))
     left = docs.join(others, doc_id, "left_anti")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
     once = left.join(repeated, doc_id, "left_anti")
     return once.unionByName(left.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id, text])).select(docs.columns)
