@@ -9,8 +9,8 @@ Digests of common lines also stand in cuckoo filters, one for each shard of the
 digests.  A digest that is not in its filter is certainly not common, so when
 documents are cleaned only the few lines that pass the filters are looked up in
 the exact counts.  Lines enter and leave the filters as they become common or
-cease to be.  Filters are sent to the tasks if they are small enough in all;
-otherwise every line is looked up in the counts.
+cease to be.  Each filter goes to the lines of its shard, so no task holds more than
+one.
 
 A null text is one empty line.  Each row counts as a document, repeated rows
 too.  Lines shorter than ``min_length`` are never common.  An empty table leaves
@@ -38,8 +38,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARD_KEYS = 8192
 BUCKETS = 1 << 12
 SLOTS = 4
-# Filters larger than this in all are not sent to the tasks.
-BROADCAST_BYTES = 16 << 20
+# Groups that the lines of a shard are dealt over.
+SPREAD = 128
 
 
 def lines_of(text: str) -> Column:
@@ -87,6 +87,11 @@ class CuckooFilter:
                 return False
         return True
 
+    def may_hold(self, digests: np.ndarray) -> np.ndarray:
+        """False for digests that are certainly not in the filter."""
+        mark, one, two = self.hashes(digests)
+        return (self.table[one] == mark[:, None]).any(1) | (self.table[two] == mark[:, None]).any(1)
+
     def remove(self, digests: np.ndarray) -> None:
         for mark, *both in zip(*(x.tolist() for x in self.hashes(digests))):
             for bucket in both:
@@ -104,19 +109,25 @@ def _shard(digest: Column, shards: int) -> Column:
     return (F.conv(F.hex(F.substring(digest, 1, 4)), 16, 10).cast("long") % shards).cast("int")
 
 
-def may_hold(filters: dict[int, bytes | None], shards: int, digests: np.ndarray) -> np.ndarray:
-    """Whether each digest can be in the filter of its shard.  A shard without
-    a filter holds nothing; one whose filter is None can hold anything."""
-    tables = np.zeros((shards, BUCKETS, SLOTS), np.uint16)
-    unknown = np.zeros(shards, bool)
-    for shard, table in filters.items():
-        unknown[shard] = table is None
-        if table is not None:
-            tables[shard] = np.frombuffer(table, np.uint16).reshape(BUCKETS, SLOTS)
-    shard = (digests[:, 0] & np.uint64(0xFFFFFFFF)).astype(np.uint32).byteswap().astype(np.int64) % shards
-    mark, one, two = CuckooFilter.hashes(digests)
-    held = (tables[shard, one] == mark[:, None]).any(1) | (tables[shard, two] == mark[:, None]).any(1)
-    return held | unknown[shard]
+def _passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines that can be in the filter of their shard.  Rows come by shard, the
+    filter before its lines.  A shard without a filter holds nothing; one whose
+    filter is null can hold anything."""
+    known, current = None, None
+    for batch in batches:
+        shards = batch.column("shard").to_numpy()
+        edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            part = batch.slice(start, end - start)
+            filters = part.filter(part.column("line").is_null())
+            if len(filters):
+                known, current = shards[start], filters.column("filter")[0].as_py()
+            lines = part.filter(part.column("line").is_valid())
+            if len(lines) and known == shards[start]:
+                if current is not None:
+                    filled = CuckooFilter(np.frombuffer(current, np.uint16).reshape(BUCKETS, SLOTS))
+                    lines = lines.filter(pa.array(filled.may_hold(as_pairs(lines.column("line").to_pylist()))))
+                yield lines.select(["id", "version", "at", "line"])
 
 
 def _change_filter(key: tuple, old: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
@@ -190,19 +201,15 @@ class LineIndex:
         )
 
     def _possible(self, lines: DataFrame) -> DataFrame:
-        """Lines that pass the filters, or all if the filters are too large."""
-        if self.shards * BUCKETS * SLOTS * 2 > BROADCAST_BYTES:
-            return lines
-        held = lines.sparkSession.sparkContext.broadcast({r.shard: r.filter for r in self.filters.collect()})
-        shards = self.shards
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if len(batch):
-                    digests = as_pairs(batch.column("line").to_pylist())
-                    yield batch.filter(pa.array(may_hold(held.value, shards, digests)))
-
-        return lines.mapInArrow(probe, lines.schema)
+        """Lines that pass the filter of their shard.  The lines of a shard are
+        dealt over ``SPREAD`` groups, each with a copy of the filter, as one line
+        may stand in very many documents."""
+        group = F.pmod(F.xxhash64("id", "version", "at"), F.lit(SPREAD)).cast("int")
+        rows = lines.withColumns({"shard": _shard(F.col("line"), self.shards), "group": group})
+        copies = self.filters.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        both = rows.unionByName(copies, allowMissingColumns=True).repartition("shard", "group")
+        ordered = both.sortWithinPartitions("shard", "group", F.col("line").isNotNull())
+        return ordered.mapInArrow(_passing, lines.schema)
 
     def common_lines(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """``dropped``, the positions of common lines from 0, for every document

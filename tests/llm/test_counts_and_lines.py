@@ -1,13 +1,16 @@
 """Benchmark passages, common lines, source mixing and sharding against their
 plain versions.  All texts are invented."""
 
+import dataclasses
+import hashlib
 import time
 from collections import Counter, defaultdict
 
 import expected
 from conftest import DOCUMENTS
+from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, hash_ring, queries, source_mix
+from quarry.llm import decontamination, hash_ring, line_index, queries, source_mix
 from quarry.llm.line_index import LineIndex
 
 
@@ -71,9 +74,19 @@ def test_common_lines_and_removal_of_documents(spark, folder, prose):
     assert cleaned[19] == texts[19]  # eight documents hold the shared line now
     again = {r.doc_id: r.n_dropped for r in index.add(docs.filter("doc_id < 14")).clean(docs).collect()}
     assert again == {doc: x[1] for doc, x in got.items()}
-    unfiltered = LineIndex.empty(spark).add(docs)
-    object.__setattr__(unfiltered, "shards", 1 << 30)  # filters too large to send
-    assert {r.doc_id: r.n_dropped for r in unfiltered.clean(docs).collect()} == again
+
+
+def test_line_filters_of_many_shards(spark, monkeypatch):
+    common = [f"common {i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join([*common, f"own {i}"])) for i in range(12)], "doc_id long, text string")
+    monkeypatch.setattr(line_index, "SHARD_KEYS", 4)
+    index = LineIndex.empty(spark).add(docs)
+    assert index.shards > 10 and index.filters.count() > 10
+    assert {r.kept for r in index.clean(docs).collect()} == {f"own {i}" for i in range(12)}
+    lines = spark.createDataFrame([(0, 0, i, hashlib.md5(b"%d" % i).digest()) for i in range(5000)], "id int, version int, at int, line binary")
+    assert index._possible(lines).count() < 50  # nearly all lines that are not common stop here
+    overfull = dataclasses.replace(index, filters=index.filters.withColumn("filter", F.lit(None).cast("binary")))
+    assert {r.n_dropped for r in overfull.clean(docs).collect()} == {60}
 
 
 def test_mixed_sources(spark, folder, prose):
