@@ -18,12 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import work_path
+
 # Standard errors allowed for an estimate.
 CERTAINTY = 4.0
-# Queries held by every task at once, and vectors compared with them at once.
+# Queries sent to every task at once, and vectors compared with them at once.
 QUERY_BLOCK = 2048
 SLICE = 2048
 
@@ -75,10 +78,8 @@ def best(found: list[np.ndarray], k: int) -> list[np.ndarray]:
     return [query[rank < k], other[rank < k], score[rank < k]]
 
 
-def _search_block(index: DataFrame, block: list, k: int) -> DataFrame:
-    held = index.sparkSession.sparkContext.broadcast(
-        (np.array([r.id for r in block]), np.array([r.vector for r in block]))
-    )
+def _search_block(index: DataFrame, held: Broadcast, k: int) -> DataFrame:
+    """The nearest vectors of each partition for the ids and vectors in ``held``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, queries = held.value
@@ -116,13 +117,18 @@ def _search_block(index: DataFrame, block: list, k: int) -> DataFrame:
 
 def nearest(index: DataFrame, queries: DataFrame, k: int = 5, block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` nearest vectors of ``index`` for each row of ``queries``, which
-    are rows of an index too.  Queries are taken in blocks of bounded size."""
-    rows = queries.select("id", "vector").toLocalIterator()
-    found = None
-    while held := list(itertools.islice(rows, block)):
-        part = _search_block(index, held, k)
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = index.sparkSession.createDataFrame([], "query_id long, vec_id long, score double")
+    are rows of an index too.
+
+    Queries are taken in blocks.  The neighbours of a block are written before the
+    next one is fetched, so memory does not grow with the number of queries."""
+    spark, path = index.sparkSession, work_path(index.sparkSession, "neighbours")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    schema = "query_id long, vec_id long, score double, rank int"
+    spark.createDataFrame([], schema).write.parquet(path)
+    rows = queries.select("id", "vector").toLocalIterator()
+    while part := list(itertools.islice(rows, block)):
+        held = spark.sparkContext.broadcast((np.array([r.id for r in part]), np.array([r.vector for r in part])))
+        ranked = _search_block(index, held, k).withColumn("rank", F.row_number().over(order))
+        ranked.filter(F.col("rank") <= k).write.mode("append").parquet(path)
+        held.destroy()
+    return spark.read.schema(schema).parquet(path)

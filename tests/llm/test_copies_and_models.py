@@ -10,9 +10,10 @@ import pyarrow as pa
 from conftest import DOCUMENTS
 
 import corpus_pipeline
-from quarry.llm import language_profiles, queries, toxicity
+from quarry.llm import language_profiles, queries, toxicity, vector_search
 from quarry.llm.near_duplicates import ShingleSets, find_near_duplicates, hanging_together
 from quarry.llm.repeated_passages import remove_repeated_passages
+from quarry.session import materialize
 
 
 def by_doc(frame, *columns):
@@ -84,6 +85,11 @@ def test_nearest_embeddings(spark, folder):
     assert sum(got[k] == want[k] for k in want) >= 0.9 * len(want)
     assert [got[50, 1][0], got[50, 2][0]] == [7, 9]
 
+    index = materialize(vector_search.build_index(queries.table(spark, path, "embeddings")))
+    blocks = vector_search.nearest(index, index.filter("id % 50 = 0"), block=3)
+    assert {(r.query_id, r["rank"]): (r.vec_id, round(r.score, 9)) for r in blocks.collect()} == got
+    assert vector_search.nearest(index, index.limit(0)).count() == 0
+
 
 def labelled(prose, n=600):
     """Two invented languages, and insults (made up for this test) in some texts."""
