@@ -27,9 +27,10 @@ from quarry.llm.texts import map_texts
 from quarry.session import materialize
 
 WINDOW = 13
-# Test items are held in memory in blocks of at most this much text; further
-# blocks take further passes over the documents.
-BLOCK_BYTES = 32 << 20
+# Test items are searched for in blocks of about this much text, which take half
+# a gigabyte in a task.  Each further block takes a further pass over the
+# documents, of which only passages found are written.
+BLOCK_BYTES = 4 << 20
 
 # A-Z become a-z; every other ASCII character except digits and letters
 # separates words; characters beyond ASCII belong to words.
@@ -102,8 +103,14 @@ def joined(marked: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
+@functools.lru_cache(maxsize=1)
+def _prepared(items: Broadcast, window: int) -> list[WordSearch]:
+    """Built once in each Python worker, which works on one task after another."""
+    return searches(items.value, window)
+
+
 def _scorer(items: Broadcast, window: int, text: str, again: bool) -> Callable:
-    search = searches(items.value, window)
+    search = _prepared(items, window)
 
     def score(batch: pa.RecordBatch) -> list:
         counts, spans, owners = [], [], []
@@ -153,16 +160,24 @@ def find_passages(
     """Columns ``keep`` of every document, with ``n_words``, ``spans`` (disjoint
     ``[first word, end)`` pairs covered by passages of test items) and ``items``
     (sorted ids, as text, of the items they come from)."""
-    context = docs.sparkSession.sparkContext
     blocks = item_blocks(items, item_id, item_text, block_bytes)
-    found, pending = docs, next(blocks, [])
-    while pending is not None:
-        held, pending = context.broadcast(pending), next(blocks, None)
-        again = found is not docs
-        if again:
-            found = materialize(found).withColumn("_found", F.struct("spans", "items"))
-        columns = list(dict.fromkeys([*keep, *([text] if pending is not None else []), *(["_found"] if again else [])]))
-        found = map_texts(found, text, columns, RESULTS, functools.partial(_scorer, held, window, text, again))
+    found, pending, earlier = docs, next(blocks, []), []
+
+    def search(rows: DataFrame, block: list, columns: list[str], again: bool) -> DataFrame:
+        held = docs.sparkSession.sparkContext.broadcast(block)
+        return map_texts(rows, text, columns, RESULTS, functools.partial(_scorer, held, window, text, again))
+
+    for following in blocks:
+        hits = search(docs.withColumn("_digest", F.sha2(text, 256)), pending, ["_digest"], False)
+        earlier.append(materialize(hits.filter(F.size("spans") > 0).dropDuplicates(["_digest"])))
+        pending = following
+    if earlier:
+        merged = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")]
+        hits = functools.reduce(DataFrame.union, earlier).groupBy("_digest").agg(*merged)
+        hits = hits.select("_digest", F.struct("spans", "items").alias("_found"))
+        found = docs.withColumn("_digest", F.sha2(text, 256)).join(hits, "_digest", "left")
+    columns = list(dict.fromkeys([*keep, *(["_found"] if earlier else [])]))
+    found = search(found, pending, columns, bool(earlier))
     return found.select(*[c for c in keep if c not in RESULTS.names], *RESULTS.names)
 
 
