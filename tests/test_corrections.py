@@ -56,6 +56,33 @@ def test_unfinished_compaction_is_not_read(spark, sf0001, scratch):
     assert _same(S.corrected_releases(spark, base, scratch), clean_from_state(apply_corrections(base, feed)))
 
 
+def test_only_corrected_releases_are_compacted(spark, sf0001, scratch):
+    from quarry.streaming import feeds as S
+
+    base, feed = release_state(spark, sf0001), release_updates(spark, sf0001)
+    S.land_in_chunks(feed, f"{scratch}/landing", "received_at", 1)
+    S.merge_stream(spark, f"{scratch}/landing", feed.schema, scratch, base_state=base, compact_every=1)
+    folded = spark.read.parquet(f"{scratch}/compacted/*")
+    assert folded.count() == feed.select("row_id").distinct().count() < base.count()
+
+
+def test_state_keeps_no_registers_for_untouched_releases(spark):
+    from quarry.operators import corrections as K
+
+    # made-up rows: one release corrected twice, one untouched, one created and one deleted
+    table = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (4, "d", "z")], "row_id long, Name string, Genre string")
+    feed = spark.createDataFrame(
+        [(1, 1, "upsert", 1, "later"), (2, 1, "upsert", 0, "earlier"), (3, 3, "upsert", 0, "new"), (4, 4, "delete", 0, None)],
+        "update_id long, row_id long, op string, t long, Name string",
+    ).withColumn("changed_at", F.timestamp_seconds("t"))
+    noted = table
+    for batch in (feed.filter("t = 1"), feed.filter("t = 0")):
+        noted = K.note_corrections(noted, K.feed_registers(batch, "row_id", ["Name"]), "row_id")
+    assert [r.row_id for r in noted.filter("changes is null").collect()] == [2]
+    rows = sorted(tuple(r) for r in K.corrected(noted, "row_id", ["Name", "Genre"]).collect())
+    assert rows == [(1, "later", "x"), (2, "b", "y"), (3, "new", None)]
+
+
 def test_rows_without_an_order_value_land_too(spark, scratch):
     from quarry.streaming import feeds as S
 
