@@ -11,6 +11,7 @@ same folder changes nothing.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quarry.operators.split import IS_TEST, STRATUM, stratified_split
 from quarry.plans.profiling import correlation_table, histogram_table, missing_profile_table, tier_report, top_sellers_table
 from quarry.plans.study import SalesStudy, best_model
 from quarry.plans.tables import clean_table, finished, lasting_dir, record
-from quarry.session import materialize
+from quarry.session import stored
 from quarry.sources import releases as R
 
 STAGES = [
@@ -51,9 +52,11 @@ class StudyRun:
             self._done = self.finished()
         return self.spark.read.parquet(self._done[stage])
 
+    @cached_property
     def _split_rows(self) -> DataFrame:
-        split = self.table("train_test_split")
-        return self.table("release_clean").join(split, R.KEY)
+        """The clean table with its split.  A run that starts after the split joins
+        them once for all its stages, which scan only the columns that they need."""
+        return stored(self.table("release_clean").join(self.table("train_test_split"), R.KEY))
 
     def _compute(self, stage: str) -> DataFrame:
         if stage == "release_clean":
@@ -64,8 +67,10 @@ class StudyRun:
         if stage == "top_na_sellers":
             return top_sellers_table(clean)
         if stage == "train_test_split":
-            return stratified_split(clean, R.TARGET, R.KEY).select(R.KEY, STRATUM, IS_TEST)
-        rows = self._split_rows()
+            # marks the rows where they lie, so the later stages of this run need no join
+            self._split_rows = stratified_split(clean, R.TARGET, R.KEY)
+            return self._split_rows.select(R.KEY, STRATUM, IS_TEST)
+        rows = self._split_rows
         train = rows.filter(~F.col(IS_TEST)).select(*R.CLEAN_COLUMNS)
         if stage == "train_missing_profile":
             return missing_profile_table(train)
@@ -79,7 +84,7 @@ class StudyRun:
         """One study serves both leaderboard stages of a run, so their shared
         split statistics and penalty sweep are computed once."""
         if self._shared is None:
-            self._shared = SalesStudy(clean, split=materialize(rows))
+            self._shared = SalesStudy(clean, split=rows)
         return self._shared
 
     def run(self, stop_after: str | None = None) -> DataFrame:

@@ -49,6 +49,13 @@ def test_study_resumes_after_stop(spark, sf0001, scratch):
     assert _same(picks.select(*six), modelling.best_model_pick(spark, sf0001).select(*six))
 
 
+def test_later_stages_of_a_run_need_no_join(spark, sf0001, scratch):
+    run = StudyRun(spark, sf0001, scratch)
+    run.run(stop_after="train_test_split")
+    files = run._split_rows.inputFiles()
+    assert files and all("/release_clean/" in f for f in files)
+
+
 def test_region_leaderboards_include_the_study(spark, sf0001):
     regions = modelling.region_leaderboards(spark, sf0001)
     assert regions.count() == 70
