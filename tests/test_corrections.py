@@ -66,6 +66,30 @@ def test_only_corrected_releases_are_compacted(spark, sf0001, scratch):
     assert folded.count() == feed.select("row_id").distinct().count() < base.count()
 
 
+def test_a_stream_keeps_only_fields_that_its_table_has(spark, sf0001, scratch):
+    from quarry.sources import releases as R
+    from quarry.streaming import feeds as S
+
+    base, feed = release_state(spark, sf0001, R.TIER_COLUMNS), release_updates(spark, sf0001)
+    S.land_in_chunks(feed, f"{scratch}/landing", "received_at", 1)
+    S.merge_stream(spark, f"{scratch}/landing", feed.schema, scratch, base_state=base, compact_every=1)
+    assert spark.read.parquet(f"{scratch}/log").columns == ["row_id", "del_v", "up_v", "Name", "NA_Sales", "batch_id"]
+    whole = clean_from_state(apply_corrections(release_state(spark, sf0001), feed))
+    assert _same(S.corrected_releases(spark, base, scratch), whole.select(*R.TIER_COLUMNS, R.TIER))
+
+
+def test_copies_are_dropped_without_moving_other_rows(spark, scratch):
+    from quarry.operators.clean import without_copies
+
+    # made-up rows; a missing key counts as a key
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c"), (3, "d")]
+    spark.createDataFrame(rows, "row_id long, Name string").write.parquet(f"{scratch}/rows")
+    left = without_copies(spark.read.parquet(f"{scratch}/rows"))
+    assert sorted(left.collect(), key=lambda r: r.Name) == [(1, "a"), (2, "b"), (None, "c"), (3, "d")]
+    union = left._jdf.queryExecution().optimizedPlan()
+    assert "Aggregate" in union.toString() and "Aggregate" not in union.children().apply(0).toString()
+
+
 def test_state_keeps_no_registers_for_untouched_releases(spark):
     from quarry.operators import corrections as K
 
