@@ -19,6 +19,17 @@ def test_leaderboard_laws(spark, sf0001):
         assert board[2].rmse == board[4].rmse
 
 
+def test_leaderboard_takes_one_scan_and_one_fit(spark, sf0001, monkeypatch):
+    from quarry.plans import study
+
+    calls = []
+    for step in ("factor_stats", "fit"):
+        run = getattr(study, step)
+        monkeypatch.setattr(study, step, lambda *a, _step=step, _run=run, **b: calls.append(_step) or _run(*a, **b))
+    assert modelling.leaderboard_reference(spark, sf0001).count() == 7
+    assert sorted(calls) == ["factor_stats", "fit"]
+
+
 def test_stream_equals_batch_merge(spark, sf0001):
     assert _same(streams.release_updates_stream(spark, sf0001), feed.release_updates_merge(spark, sf0001))
 
